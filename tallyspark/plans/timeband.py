@@ -46,23 +46,30 @@ def sessions_valid_days(sessions: DataFrame) -> DataFrame:
     return sessions.where(valid_compact_day(F.col("starttime")).isNotNull())
 
 
-def band_totals(sessions: DataFrame, master: DataFrame) -> DataFrame:
-    """Per-band totals of the given sessions (already restricted to the days to run).
+def session_level_rows(sessions: DataFrame, master: DataFrame) -> DataFrame:
+    """Kept sessions joined to the master, one row per category level.
 
     A session is kept when download, upload, visits and duration are all above zero. It
-    joins every master row of its application (broadcast when the master is small), and
-    counts once per category level. ``priority`` is the smallest non-NULL master priority
-    of the group, one of the values the group carries.
+    joins every master row of its application (broadcast when the master is small) and
+    counts once per category level, NULL names included.
     """
     kept = filter_positive(rename_upload_column(sessions), SESSION_MEASURES)
     labelled = label_sessions(kept).withColumnRenamed("msisdn", "mobile_no")
     joined = join_categories(labelled, master)
-    by_level = unpivot_levels(
+    return unpivot_levels(
         joined,
         MASTER_LEVELS,
         ids=["mobile_no", "timeband", "event_partition_date", "priority", *SESSION_MEASURES],
     )
-    totals = by_level.groupBy(*BAND_KEYS).agg(
+
+
+def band_totals(sessions: DataFrame, master: DataFrame) -> DataFrame:
+    """Per-band totals of the given sessions (already restricted to the days to run).
+
+    ``priority`` is the smallest non-NULL master priority of the group, one of the values
+    the group carries, and the same whatever order rows arrive in.
+    """
+    totals = session_level_rows(sessions, master).groupBy(*BAND_KEYS).agg(
         F.min("priority").alias("priority"),
         F.sum("time_cnt").alias("total_visit_count"),
         F.sum("duration_sec").alias("total_visit_duration"),
@@ -221,12 +228,12 @@ daily AS (
   FROM dl GROUP BY mobile_no, subscription_identifier, category_level, category_name, partition_date
 )"""
 
-_ONE_DAY_SESSIONS = "starts_with(starttime, (SELECT d FROM run))"
-_ONE_DAY_USAGE = "partition_date = (SELECT strftime(strptime(d, '%Y%m%d'), '%Y-%m-%d') FROM run)"
-_ALL_DAY_SESSIONS = "regexp_matches(substr(starttime, 1, 8), '^[0-9]{8}$') AND try_strptime(substr(starttime, 1, 8), '%Y%m%d') IS NOT NULL"
-_ALL_DAY_USAGE = "regexp_matches(partition_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND try_strptime(partition_date, '%Y-%m-%d') IS NOT NULL"
+ONE_DAY_SESSIONS_SQL = "starts_with(starttime, (SELECT d FROM run))"
+ONE_DAY_USAGE_SQL = "partition_date = (SELECT strftime(strptime(d, '%Y%m%d'), '%Y-%m-%d') FROM run)"
+ALL_DAY_SESSIONS_SQL = "regexp_matches(substr(starttime, 1, 8), '^[0-9]{8}$') AND try_strptime(substr(starttime, 1, 8), '%Y%m%d') IS NOT NULL"
+ALL_DAY_USAGE_SQL = "regexp_matches(partition_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND try_strptime(partition_date, '%Y-%m-%d') IS NOT NULL"
 
-_JOINED_SELECT = """
+JOINED_SELECT_SQL = """
 SELECT d.subscription_identifier, b.mobile_no, b.category_level, b.category_name, b.priority,
        b.total_visit_count, b.total_visit_duration, b.total_volume_byte, b.total_download_byte, b.total_upload_byte,
        d.total_visit_count_daily, d.total_visit_duration_daily, d.total_volume_byte_daily,
@@ -236,7 +243,7 @@ FROM bands b JOIN daily d
 """
 
 
-def _statement(session_filter: str, usage_filter: str | None, tail: str) -> str:
+def timeband_statement(session_filter: str, usage_filter: str | None, tail: str) -> str:
     parts = [_RUN_DAY_SQL, _BANDS_SQL.format(session_filter=session_filter)]
     if usage_filter is not None:
         parts.append(_DAILY_SQL.format(usage_filter=usage_filter))
@@ -244,12 +251,12 @@ def _statement(session_filter: str, usage_filter: str | None, tail: str) -> str:
 
 
 # DuckDB statement of the band totals of the latest session day.
-APP_CATEGORY_TIMEBAND_BANDS_SQL = _statement(_ONE_DAY_SESSIONS, None, "\nSELECT * FROM bands\n")
+APP_CATEGORY_TIMEBAND_BANDS_SQL = timeband_statement(ONE_DAY_SESSIONS_SQL, None, "\nSELECT * FROM bands\n")
 # DuckDB statement of the time-band job for the latest session day.
-APP_CATEGORY_TIMEBAND_SQL = _statement(_ONE_DAY_SESSIONS, _ONE_DAY_USAGE, _JOINED_SELECT.format(extra=""))
+APP_CATEGORY_TIMEBAND_SQL = timeband_statement(ONE_DAY_SESSIONS_SQL, ONE_DAY_USAGE_SQL, JOINED_SELECT_SQL.format(extra=""))
 # DuckDB statement of the level-matched time-band job for the latest session day.
-APP_CATEGORY_TIMEBAND_BY_LEVEL_SQL = _statement(
-    _ONE_DAY_SESSIONS, _ONE_DAY_USAGE, _JOINED_SELECT.format(extra=" AND b.category_level = d.category_level")
+APP_CATEGORY_TIMEBAND_BY_LEVEL_SQL = timeband_statement(
+    ONE_DAY_SESSIONS_SQL, ONE_DAY_USAGE_SQL, JOINED_SELECT_SQL.format(extra=" AND b.category_level = d.category_level")
 )
 # DuckDB statement of the time-band job over every real session day.
-APP_CATEGORY_TIMEBAND_BACKFILL_SQL = _statement(_ALL_DAY_SESSIONS, _ALL_DAY_USAGE, _JOINED_SELECT.format(extra=""))
+APP_CATEGORY_TIMEBAND_BACKFILL_SQL = timeband_statement(ALL_DAY_SESSIONS_SQL, ALL_DAY_USAGE_SQL, JOINED_SELECT_SQL.format(extra=""))
