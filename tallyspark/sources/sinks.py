@@ -17,9 +17,12 @@ def write_day_partitions(
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``day_col``, replacing only the days it holds.
 
-    Rows are hash-distributed on (day, bucket) with ``max_files_per_day`` buckets, so a day is
-    spread over at most that many writer tasks (hence files) however many days one run
-    covers, while a one-day run still uses up to ``max_files_per_day`` tasks.
+    Rows get a bucket from a hash of the row (``max_files_per_day`` buckets) and are
+    range-partitioned on (day, bucket): each writer task holds a contiguous run of days and
+    buckets, so no two tasks share a (day, bucket) pair and a day never spreads over more
+    than ``max_files_per_day`` tasks, hence files. Small days end up in one file each, a
+    large one-day run still uses up to ``max_files_per_day`` tasks, and adaptive execution
+    merges ranges that are too small.
 
     Dynamic partition overwrite stages the new files and swaps in whole day folders at job
     commit: days not in ``df`` are untouched, and a stopped run leaves nothing visible. A run
@@ -28,7 +31,7 @@ def write_day_partitions(
     others = [c for c in df.columns if c != day_col]
     bucket = F.pmod(F.xxhash64(*others), F.lit(max_files_per_day))
     (
-        df.repartition(F.col(day_col), bucket)
+        df.repartitionByRange(F.col(day_col), bucket)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
