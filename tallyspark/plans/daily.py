@@ -17,7 +17,7 @@ from tallyspark.operators.reshape import unpivot_levels
 from tallyspark.session import work_folder
 from tallyspark.sources.files import scan_partition
 from tallyspark.sources.sinks import write_day_partitions
-from tallyspark.sources.tables import Warehouse
+from tallyspark.sources.tables import Warehouse, spread_across_cores
 
 # Output measure and the daily-usage column it sums.
 DAILY_MEASURES = {
@@ -98,7 +98,7 @@ def app_category_daily(spark: SparkSession, root: str, day: str | None = None, o
 
 def app_category_daily_backfill(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Daily job over every valid day of the usage table in one pass, one partition per day."""
-    usage = Warehouse(spark, root).usage_daily()
+    usage = spread_across_cores(Warehouse(spark, root).usage_daily())
     output = output or work_folder(spark, "app_category_daily_backfill", fresh=True)
     write_day_partitions(daily_category_totals(usage_valid_days(usage)), output)
     return read_daily_output(spark, output)

@@ -22,7 +22,7 @@ from tallyspark.operators.reshape import rename_upload_column, unpivot_levels
 from tallyspark.plans.daily import DAILY_MEASURES, daily_category_totals, usage_for_day, usage_valid_days
 from tallyspark.session import work_folder
 from tallyspark.sources.sinks import write_day_partitions
-from tallyspark.sources.tables import Warehouse
+from tallyspark.sources.tables import Warehouse, spread_across_cores
 
 BAND_KEYS = ("mobile_no", "category_level", "category_name", "timeband", "event_partition_date")
 SESSION_MEASURES = ("dw_byte", "ul_byte", "time_cnt", "duration_sec")
@@ -162,8 +162,8 @@ def app_category_timeband_backfill(spark: SparkSession, root: str, output: str |
     single pass with one partition per day.
     """
     sessions, master, usage = _inputs(spark, root)
-    bands = band_totals(sessions_valid_days(sessions), master)
-    daily = daily_category_totals(usage_valid_days(usage))
+    bands = band_totals(sessions_valid_days(spread_across_cores(sessions)), master)
+    daily = daily_category_totals(usage_valid_days(spread_across_cores(usage)))
     output = output or work_folder(spark, "app_category_timeband_backfill", fresh=True)
     write_day_partitions(attach_daily_totals(bands, daily), output)
     return read_timeband_output(spark, output)
