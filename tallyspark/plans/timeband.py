@@ -155,6 +155,16 @@ def app_category_timeband_bands(spark: SparkSession, root: str, day: str | None
     return band_totals(sessions_for_day(sessions, day), master)
 
 
+def app_category_timeband_bands_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Band totals of every real session day in one pass.
+
+    The batch equivalent of the band stream: rebuilding its table from scratch, or
+    checking it, needs exactly this result.
+    """
+    sessions, master, _ = _inputs(spark, root)
+    return band_totals(sessions_valid_days(spread_across_cores(sessions)), master)
+
+
 def app_category_timeband_backfill(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Time-band job for every real start day of the sessions at once.
 
@@ -258,5 +268,7 @@ APP_CATEGORY_TIMEBAND_SQL = timeband_statement(ONE_DAY_SESSIONS_SQL, ONE_DAY_USA
 APP_CATEGORY_TIMEBAND_BY_LEVEL_SQL = timeband_statement(
     ONE_DAY_SESSIONS_SQL, ONE_DAY_USAGE_SQL, JOINED_SELECT_SQL.format(extra=" AND b.category_level = d.category_level")
 )
+# DuckDB statement of the band totals of every real session day.
+APP_CATEGORY_TIMEBAND_BANDS_BACKFILL_SQL = timeband_statement(ALL_DAY_SESSIONS_SQL, None, "\nSELECT * FROM bands\n")
 # DuckDB statement of the time-band job over every real session day.
 APP_CATEGORY_TIMEBAND_BACKFILL_SQL = timeband_statement(ALL_DAY_SESSIONS_SQL, ALL_DAY_USAGE_SQL, JOINED_SELECT_SQL.format(extra=""))
