@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,16 @@ def merge_into_day_table(
 ) -> None:
     """Add ``batch_totals`` (one row per key) into ``target``: sums add, mins take the smaller."""
     spark = batch_totals.sparkSession
+    # The totals are used twice (days touched, then the merge); keep them instead of
+    # reading the batch's files again. Lost blocks are recomputed from those files.
+    batch_totals = batch_totals.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _merge(spark, batch_totals, batch_id, target, schema, keys, sums, mins, day_col)
+    finally:
+        batch_totals.unpersist()
+
+
+def _merge(spark, batch_totals, batch_id, target, schema, keys, sums, mins, day_col) -> None:
     days = [r[0] for r in batch_totals.select(day_col).distinct().collect()]
     if not days:
         return
