@@ -62,6 +62,10 @@ def test_timeband_join_repeats_names_across_levels(spark):
     assert bands.count() == 11
     night = bands.where((F.col("timeband") == "Night") & (F.col("category_level") == "level_1")).first()
     assert night.total_visit_count == 4 and night.priority == "1"
+    music = bands.where(F.col("category_name") == "Music").first()
+    assert music.priority is None
+    morning_media = bands.where((F.col("timeband") == "Morning") & (F.col("category_level") == "level_1")).first()
+    assert morning_media.priority == "1"
     daily = daily_category_totals(usage_for_day(usage, "2024-01-15"))
     assert attach_daily_totals(bands, daily).count() == 13
     matched = attach_daily_totals(bands, daily, match_level=True)
