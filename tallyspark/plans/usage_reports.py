@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import parse_compact_day, valid_compact_day
@@ -248,6 +248,28 @@ def category_daily_reach(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def category_visit_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily visits per category with the change from that category's previous usage day.
+
+    ``previous_day`` is the category's latest earlier day with visits, NULL on its first
+    day. The window groups one category's days, so each task holds one row per day of
+    history, never the subscribers behind them.
+    """
+    per_day = _kept_levels(spark, root).groupBy("category_level", "category_name", "event_partition_date").agg(
+        F.sum("count_trans").alias("total_visit_count")
+    )
+    w = Window.partitionBy("category_level", "category_name").orderBy("event_partition_date")
+    previous = F.lag("total_visit_count").over(w)
+    return per_day.select(
+        "category_level",
+        "category_name",
+        "event_partition_date",
+        "total_visit_count",
+        F.lag("event_partition_date").over(w).alias("previous_day"),
+        (F.col("total_visit_count") - previous).alias("visit_change"),
+    )
+
+
 # Relative standard deviation of the HyperLogLog++ sketch behind the approximate reach.
 REACH_RSD = 0.02
 
@@ -425,6 +447,16 @@ SELECT event_partition_date, category_level, category_name, count(DISTINCT mobil
 FROM ({APP_CATEGORY_DAILY_BACKFILL_SQL}) GROUP BY event_partition_date, category_level, category_name
 """
 
+# Daily category visits with the change from the category's previous day.
+CATEGORY_VISIT_TREND_SQL = f"""
+WITH r AS ({CATEGORY_DAILY_REACH_SQL})
+SELECT category_level, category_name, event_partition_date, total_visit_count,
+       lag(event_partition_date) OVER w AS previous_day,
+       total_visit_count - lag(total_visit_count) OVER w AS visit_change
+FROM r
+WINDOW w AS (PARTITION BY category_level, category_name ORDER BY event_partition_date)
+"""
+
 # Ten largest numbers by volume per usage day.
 TOP_SUBSCRIBERS_BY_VOLUME_SQL = """
 WITH v AS (
