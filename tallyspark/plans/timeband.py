@@ -279,6 +279,8 @@ FROM bands b JOIN daily d
 
 
 def timeband_statement(session_filter: str, usage_filter: str | None, tail: str) -> str:
+    """A DuckDB statement: the band CTEs over the selected sessions, the daily CTEs over the
+    selected usage rows when given, then ``tail``."""
     parts = [_RUN_DAY_SQL, _BANDS_SQL.format(session_filter=session_filter)]
     if usage_filter is not None:
         parts.append(_DAILY_SQL.format(usage_filter=usage_filter))
