@@ -41,3 +41,30 @@ def test_sales_stay_in_the_jvm(spark, sf001, capsys, job):
     plan = _plan(job(spark, sf001), capsys)
     assert "Python" not in plan
     assert "ReadSchema" in plan
+
+
+def _partial_before_exchange(plan: str) -> bool:
+    """Some hash exchange is fed directly by a partial aggregate."""
+    lines = [line.strip() for line in plan.split("== Physical Plan ==")[-1].splitlines()]
+    tree = [line for line in lines if line.startswith(("+-", ":-", "HashAggregate", "AdaptiveSparkPlan", "Exchange"))]
+    for i, line in enumerate(tree[:-1]):
+        if "Exchange hashpartitioning" in line and "HashAggregate" in tree[i + 1] and "partial_" in tree[i + 1]:
+            return True
+    return False
+
+
+def test_hot_keys_are_combined_before_shuffles(spark, sf001, capsys):
+    from tallyspark.sources.tables import Warehouse
+
+    wh = Warehouse(spark, sf001)
+    jobs = [
+        daily.daily_category_totals(daily.usage_for_day(wh.usage_daily(), "2026-03-15")),
+        timeband.band_totals(timeband.sessions_for_day(wh.sessions(), "20260315"), wh.category_master()),
+        sales.line_level_sums(wh.sales_detail(), wh.sales_promotion()),
+    ]
+    for df in jobs:
+        capsys.readouterr()
+        df.explain()
+        plan = capsys.readouterr().out
+        assert "partial_" in plan
+        assert _partial_before_exchange(plan)
