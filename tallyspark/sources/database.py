@@ -85,10 +85,3 @@ def attach_database(spark: SparkSession, url: str, prefix: str = "", properties:
     if not counts:
         return spark.createDataFrame([], "table_name string, row_count bigint")
     return reduce(DataFrame.unionByName, counts)
-
-
-def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Register each DataFrame as a temporary view under its keyword and run ``sql``."""
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(sql)
