@@ -7,6 +7,9 @@ curated plus quarantined rows always equal the input.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,22 @@ from tallyspark.sources.tables import Warehouse
 QUARANTINE_COLUMNS = ("source", "location_id", "sales_date", "running_no", "product_code", "amount", "reason")
 
 
+@contextmanager
+def read_once(*frames: DataFrame):
+    """Keep the given inputs while a job writes several tables from them.
+
+    The curated and quarantine tables are written by two Spark jobs; keeping the input
+    (memory first, then local disk) saves reading and parsing it a second time. Lost
+    blocks are recomputed from the source files.
+    """
+    kept = [f.persist(StorageLevel.MEMORY_AND_DISK) for f in frames]
+    try:
+        yield kept
+    finally:
+        for f in kept:
+            f.unpersist()
+
+
 def _typed_sales(df: DataFrame, amount_col: str, source: str) -> DataFrame:
     rn = safe_bigint(F.col("running_no"))
     amount = safe_money(F.col(amount_col))
@@ -61,11 +80,12 @@ def ingest_sales(spark: SparkSession, root: str, output: str | None = None) -> D
     """
     wh = Warehouse(spark, root)
     output = output or work_folder(spark, "ingest_sales", fresh=True)
-    detail, detail_bad = split_sales(wh.sales_detail(), "total_amount", "detail")
-    promo, promo_bad = split_sales(wh.sales_promotion(), "discount_amount", "promotion")
-    write_table(detail, f"{output}/sales_detail")
-    write_table(promo, f"{output}/sales_promotion")
-    write_table(detail_bad.unionByName(promo_bad), f"{output}/quarantine")
+    with read_once(wh.sales_detail(), wh.sales_promotion()) as (raw_detail, raw_promo):
+        detail, detail_bad = split_sales(raw_detail, "total_amount", "detail")
+        promo, promo_bad = split_sales(raw_promo, "discount_amount", "promotion")
+        write_table(detail, f"{output}/sales_detail")
+        write_table(promo, f"{output}/sales_promotion")
+        write_table(detail_bad.unionByName(promo_bad), f"{output}/quarantine")
     return spark.read.parquet(f"{output}/quarantine").select(*QUARANTINE_COLUMNS)
 
 
@@ -83,11 +103,11 @@ def ingest_app_sessions(spark: SparkSession, root: str, output: str | None = Non
     Sessions without a real start day go to ``<output>/quarantine`` with all their columns.
     Returns the curated table read back.
     """
-    raw = Warehouse(spark, root).sessions()
     output = output or work_folder(spark, "ingest_app_sessions", fresh=True)
-    curated, rejected = split_sessions(raw)
-    write_day_partitions(curated, f"{output}/curated")
-    write_table(rejected, f"{output}/quarantine")
+    with read_once(Warehouse(spark, root).sessions()) as (raw,):
+        curated, rejected = split_sessions(raw)
+        write_day_partitions(curated, f"{output}/curated")
+        write_table(rejected, f"{output}/quarantine")
     return spark.read.schema(schemas.CURATED_SESSIONS).parquet(f"{output}/curated").select(*schemas.CURATED_SESSIONS.fieldNames())
 
 
@@ -103,11 +123,11 @@ def ingest_usage_daily(spark: SparkSession, root: str, output: str | None = None
     Loading a day again replaces only that day. Rows with an invalid day go to
     ``<output>/quarantine``. Returns the curated table read back.
     """
-    usage = Warehouse(spark, root).usage_daily()
     output = output or work_folder(spark, "ingest_usage_daily", fresh=True)
-    curated, rejected = split_usage_days(usage)
-    write_day_partitions(curated, f"{output}/curated", day_col="partition_date")
-    write_table(rejected, f"{output}/quarantine")
+    with read_once(Warehouse(spark, root).usage_daily()) as (usage,):
+        curated, rejected = split_usage_days(usage)
+        write_day_partitions(curated, f"{output}/curated", day_col="partition_date")
+        write_table(rejected, f"{output}/quarantine")
     return spark.read.schema(schemas.APP_USAGE_DAILY).parquet(f"{output}/curated").select(*schemas.APP_USAGE_DAILY.fieldNames())
 
 
