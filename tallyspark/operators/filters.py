@@ -22,3 +22,8 @@ def filter_positive(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def filter_day_prefix(df: DataFrame, col: str, yyyymmdd: str) -> DataFrame:
     """Keep rows whose text starts with the run day; ``startswith`` reaches the Parquet scan."""
     return df.where(F.col(col).startswith(yyyymmdd))
+
+
+def filter_castable(df: DataFrame, col: str, parse) -> DataFrame:
+    """Keep rows whose ``col`` parses with the column function ``parse`` (NULL means it does not)."""
+    return df.where(parse(F.col(col)).isNotNull())
