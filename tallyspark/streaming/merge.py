@@ -55,7 +55,12 @@ def merge_into_day_table(
     mins: Sequence[str] = (),
     day_col: str = "event_partition_date",
 ) -> None:
-    """Add ``batch_totals`` (one row per key) into ``target``: sums add, mins take the smaller."""
+    """Add ``batch_totals`` (one row per key) into ``target``: sums add, mins take the smaller.
+
+    ``day_col`` must never be NULL in ``batch_totals``. A target belongs to one stream
+    checkpoint: batch ids restart with a new checkpoint, so a new checkpoint needs a new
+    target.
+    """
     spark = batch_totals.sparkSession
     # The totals are used twice (days touched, then the merge); keep them instead of
     # reading the batch's files again. Lost blocks are recomputed from those files.
