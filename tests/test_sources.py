@@ -44,3 +44,20 @@ def test_labelled_tree_paths(spark):
             fh.write(b"\x00\x01")
     rows = sorted((r.path, r.split, r.class_name, bytes(r.content)) for r in files.scan_labeled_images(spark, root).collect())
     assert rows == [("data/train/street food/x.bin", "train", "street food", b"\x00\x01"), ("data/val/rice/y.bin", "val", "rice", b"\x00\x01")]
+
+
+def test_daily_job_prunes_a_day_partitioned_table(spark, sf001, capsys):
+    from tallyspark.plans import daily
+    from tallyspark.sources.tables import Warehouse
+    from tests.conftest import normalized
+
+    warehouse = tempfile.mkdtemp(prefix="warehouse-test-")
+    spark.read.parquet(os.path.join(sf001, "app_usage_daily.parquet")).write.partitionBy("partition_date").parquet(
+        os.path.join(warehouse, "app_usage_daily.parquet")
+    )
+    by_day = daily.daily_category_totals(daily.usage_for_day(Warehouse(spark, warehouse).usage_daily(), "2026-03-15"))
+    flat = daily.daily_category_totals(daily.usage_for_day(Warehouse(spark, sf001).usage_daily(), "2026-03-15"))
+    capsys.readouterr()
+    by_day.explain()
+    assert re.search(r"PartitionFilters: \[.*partition_date.*2026-03-15", capsys.readouterr().out)
+    assert normalized(by_day.collect()) == normalized(flat.collect())
