@@ -14,6 +14,7 @@ def write_day_partitions(
     path: str,
     day_col: str = "event_partition_date",
     max_files_per_day: int = MAX_FILES_PER_DAY,
+    one_day: bool = False,
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``day_col``, replacing only the days it holds.
 
@@ -27,12 +28,16 @@ def write_day_partitions(
     Dynamic partition overwrite stages the new files and swaps in whole day folders at job
     commit: days not in ``df`` are untouched, and a stopped run leaves nothing visible. A run
     that produces no rows for a day leaves that day's earlier files in place.
+
+    With ``one_day=True`` (the caller knows ``df`` holds a single day) the rows are hashed on
+    the bucket alone, which bounds the files the same way without the sampling pass that
+    range partitioning needs.
     """
     others = [c for c in df.columns if c != day_col]
     bucket = F.pmod(F.xxhash64(*others), F.lit(max_files_per_day))
+    spread = df.repartition(bucket) if one_day else df.repartitionByRange(F.col(day_col), bucket)
     (
-        df.repartitionByRange(F.col(day_col), bucket)
-        .write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)

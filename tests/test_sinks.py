@@ -31,10 +31,12 @@ def test_files_per_day_are_capped(spark):
     df = spark.range(0, 5000).select(
         F.col("id").cast("string").alias("k"), F.col("id").alias("v"), F.lit("2024-01-15").alias("event_partition_date")
     ).repartition(16)
-    write_day_partitions(df, out, max_files_per_day=3)
-    files = glob.glob(os.path.join(out, "event_partition_date=2024-01-15", "*.parquet"))
-    assert 1 <= len(files) <= 3
-    assert spark.read.parquet(out).count() == 5000
+    for one_day in (False, True):
+        out = _folder()
+        write_day_partitions(df, out, max_files_per_day=3, one_day=one_day)
+        files = glob.glob(os.path.join(out, "event_partition_date=2024-01-15", "*.parquet"))
+        assert 1 <= len(files) <= 3
+        assert spark.read.parquet(out).count() == 5000
 
 
 def test_day_text_survives_the_round_trip(spark):
