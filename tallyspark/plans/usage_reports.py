@@ -270,14 +270,21 @@ def category_visit_trend(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Relative standard deviation of the HyperLogLog++ sketch behind the approximate reach.
-REACH_RSD = 0.02
+# log2 of K of the HyperLogLog sketch behind the approximate reach: a relative standard
+# error of about 1.04 / sqrt(K), 1.6 %, with small sets counted from exact coupons.
+REACH_LG_K = 12
 
 
-def category_daily_reach_approx(spark: SparkSession, root: str, rsd: float = REACH_RSD) -> DataFrame:
-    """Like :func:`category_daily_reach` with a mergeable sketch for the subscriber count."""
+def category_daily_reach_approx(spark: SparkSession, root: str, lg_k: int = REACH_LG_K) -> DataFrame:
+    """Like `category_daily_reach`, counting subscribers with a mergeable HyperLogLog sketch.
+
+    The sketch keeps small sets as exact coupons, so tiny categories are not distorted by
+    register collisions, and large ones cost a few kilobytes per group instead of a
+    distinct set. The same sketches (``hll_sketch_agg``) can be stored per day and unioned
+    (``hll_union_agg``) for any range of days.
+    """
     return _kept_levels(spark, root).groupBy("event_partition_date", "category_level", "category_name").agg(
-        F.approx_count_distinct("mobile_no", rsd).alias("subscribers_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("mobile_no", lg_k)).alias("subscribers_approx"),
         F.sum("count_trans").alias("total_visit_count"),
         F.sum("total_byte").alias("total_volume_byte"),
     )

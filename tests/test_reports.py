@@ -22,6 +22,19 @@ def test_approximate_reach_within_bounds(spark, sf001):
     assert all(r.a == r.b for r in rows)
 
 
+def test_approximate_reach_ignores_partitioning(spark, sf001):
+    from pyspark.sql import functions as F
+
+    rows = usage_reports._kept_levels(spark, sf001)
+    keys = ["event_partition_date", "category_level", "category_name"]
+
+    def estimate(df):
+        out = df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg("mobile_no", usage_reports.REACH_LG_K)).alias("n"))
+        return sorted((tuple(str(x) for x in r) for r in out.collect()))
+
+    assert estimate(rows.coalesce(1)) == estimate(rows.repartition(7, "mobile_no"))
+
+
 def test_preview_is_a_sub_multiset(spark, sf001):
     master = Warehouse(spark, sf001).category_master()
     rows = explore.preview(spark, sf001).collect()
