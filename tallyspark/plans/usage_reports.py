@@ -248,6 +248,27 @@ def category_daily_reach(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def subscriber_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscriber's daily visits per top-level category and their share of the day.
+
+    Built from the kept daily usage rows at ``level_1`` (the daily job's filter), per mobile
+    number, subscription and day. The window sums one subscriber-day's categories, a
+    handful of rows however many usage rows stand behind them.
+    """
+    usage = filter_positive(usage_valid_days(Warehouse(spark, root).usage_daily()), list(DAILY_MEASURES.values()))
+    keys = ["mobile_no", "subscription_identifier", "partition_date"]
+    per_category = usage.groupBy(*keys, "category_level_1").agg(F.sum("count_trans").alias("total_visit_count"))
+    day_total = F.sum("total_visit_count").over(Window.partitionBy(*keys))
+    return per_category.select(
+        "mobile_no",
+        "subscription_identifier",
+        F.col("partition_date").alias("event_partition_date"),
+        F.col("category_level_1").alias("category_name"),
+        "total_visit_count",
+        (F.col("total_visit_count").cast("double") / day_total.cast("double")).alias("visit_share"),
+    )
+
+
 def category_visit_trend(spark: SparkSession, root: str) -> DataFrame:
     """Daily visits per category with the change from that category's previous usage day.
 
@@ -454,6 +475,23 @@ SELECT event_partition_date, category_level, category_name, count(DISTINCT mobil
 FROM ({APP_CATEGORY_DAILY_BACKFILL_SQL}) GROUP BY event_partition_date, category_level, category_name
 """
 
+# Each subscriber's daily visits per top-level category and their share of the day.
+SUBSCRIBER_CATEGORY_MIX_SQL = """
+WITH k AS (
+  SELECT * FROM app_usage_daily
+  WHERE regexp_matches(partition_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND try_strptime(partition_date, '%Y-%m-%d') IS NOT NULL
+    AND count_trans > 0 AND duration > 0 AND total_byte > 0 AND download_byte > 0 AND upload_byte > 0
+),
+c AS (
+  SELECT mobile_no, subscription_identifier, partition_date, category_level_1, sum(count_trans) AS visits
+  FROM k GROUP BY mobile_no, subscription_identifier, partition_date, category_level_1
+)
+SELECT mobile_no, subscription_identifier, partition_date AS event_partition_date, category_level_1 AS category_name,
+       CAST(visits AS BIGINT) AS total_visit_count,
+       CAST(visits AS DOUBLE) / CAST(sum(visits) OVER (PARTITION BY mobile_no, subscription_identifier, partition_date) AS DOUBLE) AS visit_share
+FROM c
+"""
+
 # Daily category visits with the change from the category's previous day.
 CATEGORY_VISIT_TREND_SQL = f"""
 WITH r AS ({CATEGORY_DAILY_REACH_SQL})
