@@ -15,7 +15,6 @@ from tallyspark.functions import parse_run_day, valid_iso_day
 from tallyspark.operators.filters import filter_positive
 from tallyspark.operators.reshape import unpivot_levels
 from tallyspark.session import work_folder
-from tallyspark.sources.files import scan_partition
 from tallyspark.sources.sinks import write_day_partitions
 from tallyspark.sources.tables import Warehouse, spread_across_cores
 
