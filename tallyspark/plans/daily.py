@@ -92,7 +92,7 @@ def app_category_daily(spark: SparkSession, root: str, day: str | None = None, o
     """Daily job for ``day`` (``yyyy-MM-dd`` or ``yyyyMMdd``; by default the latest day)."""
     usage = Warehouse(spark, root).usage_daily()
     day = parse_run_day(day) if day is not None else latest_usage_day(usage)
-    return run_daily_job(spark, usage, day, output or work_folder(spark, "app_category_daily"))
+    return run_daily_job(spark, usage, day, output or work_folder(spark, "app_category_daily", fresh=True))
 
 
 def app_category_daily_backfill(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

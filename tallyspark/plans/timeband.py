@@ -162,14 +162,14 @@ def app_category_timeband(spark: SparkSession, root: str, day: str | None = None
     """Time-band job for ``day`` (``yyyyMMdd``; by default the latest session day)."""
     sessions, master, usage = _inputs(spark, root)
     day = parse_compact_day(day) if day is not None else latest_session_day(sessions)
-    return run_timeband_job(spark, sessions, master, usage, day, output or work_folder(spark, "app_category_timeband"))
+    return run_timeband_job(spark, sessions, master, usage, day, output or work_folder(spark, "app_category_timeband", fresh=True))
 
 
 def app_category_timeband_by_level(spark: SparkSession, root: str, day: str | None = None, output: str | None = None) -> DataFrame:
     """Time-band job that also matches the category level when attaching daily totals."""
     sessions, master, usage = _inputs(spark, root)
     day = parse_compact_day(day) if day is not None else latest_session_day(sessions)
-    out = output or work_folder(spark, "app_category_timeband_by_level")
+    out = output or work_folder(spark, "app_category_timeband_by_level", fresh=True)
     return run_timeband_job(spark, sessions, master, usage, day, out, match_level=True)
 
 
