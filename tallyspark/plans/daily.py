@@ -84,7 +84,7 @@ def read_daily_output(spark: SparkSession, output: str, day: str | None = None)
 def run_daily_job(spark: SparkSession, usage: DataFrame, day: str, output: str) -> DataFrame:
     """Compute one day, replace that day's partition of ``output`` and return it read back."""
     day = parse_run_day(day)
-    write_day_partitions(daily_category_totals(usage_for_day(usage, day)), output, one_day=True)
+    write_day_partitions(daily_category_totals(usage_for_day(usage, day)), output, one_day=day)
     return read_daily_output(spark, output, day)
 
 

@@ -149,7 +149,8 @@ def read_timeband_output(spark: SparkSession, output: str, yyyymmdd: str | None
 def run_timeband_job(spark: SparkSession, sessions: DataFrame, master: DataFrame, usage: DataFrame, yyyymmdd: str, output: str, match_level: bool = False) -> DataFrame:
     """Compute one day, replace that day's partition of ``output`` and return it read back."""
     day = parse_compact_day(yyyymmdd)
-    write_day_partitions(timeband_for_day(sessions, master, usage, day, match_level), output, one_day=True)
+    iso = datetime.datetime.strptime(day, "%Y%m%d").date().isoformat()
+    write_day_partitions(timeband_for_day(sessions, master, usage, day, match_level), output, one_day=iso)
     return read_timeband_output(spark, output, day)
 
 

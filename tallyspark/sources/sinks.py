@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Most files a single day partition may receive from one write.
@@ -14,7 +14,7 @@ def write_day_partitions(
     path: str,
     day_col: str = "event_partition_date",
     max_files_per_day: int = MAX_FILES_PER_DAY,
-    one_day: bool = False,
+    one_day: str | None = None,
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``day_col``, replacing only the days it holds.
 
@@ -26,22 +26,28 @@ def write_day_partitions(
     merges ranges that are too small.
 
     Dynamic partition overwrite stages the new files and swaps in whole day folders at job
-    commit: days not in ``df`` are untouched, and a stopped run leaves nothing visible. A run
-    that produces no rows for a day leaves that day's earlier files in place.
+    commit: days not in ``df`` are untouched, and a stopped run leaves nothing visible.
 
-    With ``one_day=True`` (the caller knows ``df`` holds a single day) the rows are hashed on
-    the bucket alone, which bounds the files the same way without the sampling pass that
-    range partitioning needs.
+    ``one_day`` names the single day ``df`` holds, when the caller knows it. The rows are then
+    hashed on the bucket alone, which bounds the files the same way without the sampling
+    pass that range partitioning needs; and since a dynamic overwrite cannot replace a day
+    with nothing, a run that turns out to have no rows (counted while writing) replaces
+    that day's folder with an empty one, so stale rows of an earlier run do not survive.
     """
     others = [c for c in df.columns if c != day_col]
     bucket = F.pmod(F.xxhash64(*others), F.lit(max_files_per_day))
+    written = Observation("written")
     spread = df.repartition(bucket) if one_day else df.repartitionByRange(F.col(day_col), bucket)
     (
-        spread.write.mode("overwrite")
+        spread.observe(written, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)
     )
+    if one_day is not None and written.get["rows"] == 0:
+        empty = df.sparkSession.createDataFrame([], df.drop(day_col).schema)
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day_col}={one_day}")
 
 
 def write_table(df: DataFrame, path: str) -> None:
