@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyspark import schemas
 from tallyspark.plans.daily import DAILY_KEYS, DAILY_MEASURES, daily_category_totals, usage_valid_days
 from tallyspark.plans.timeband import BAND_KEYS, band_totals, sessions_valid_days
-from tallyspark.streaming.merge import merge_into_day_table, read_merged_table
+from tallyspark.streaming.merge import ensure_merged_table, merge_into_day_table, read_merged_table
 
 BAND_SUMS = ("total_visit_count", "total_visit_duration", "total_volume_byte", "total_download_byte", "total_upload_byte")
 
@@ -48,6 +48,7 @@ def session_band_stream(
         totals = band_totals(sessions_valid_days(batch), master)
         merge_into_day_table(totals, batch_id, target, schemas.BAND_TOTALS, BAND_KEYS, BAND_SUMS, ["priority"])
 
+    ensure_merged_table(spark, target, schemas.BAND_TOTALS)
     stream = _stream(spark, source, schemas.APP_SESSIONS, max_files_per_trigger)
     return _run(stream, merge_batch, checkpoint, once)
 
@@ -70,6 +71,7 @@ def daily_usage_upsert_stream(
         totals = daily_category_totals(usage_valid_days(batch))
         merge_into_day_table(totals, batch_id, target, schemas.DAILY_CATEGORY_TOTALS, DAILY_KEYS, list(DAILY_MEASURES), ["priority"])
 
+    ensure_merged_table(spark, target, schemas.DAILY_CATEGORY_TOTALS)
     stream = _stream(spark, source, schemas.APP_USAGE_DAILY, max_files_per_trigger)
     return _run(stream, merge_batch, checkpoint, once)
 

@@ -29,6 +29,11 @@ def with_mark(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(BATCH_MARK, T.LongType(), True)])
 
 
+def ensure_merged_table(spark: SparkSession, target: str, schema: T.StructType, day_col: str = "event_partition_date") -> None:
+    """Create ``target`` as an empty day-partitioned table unless it exists (appending no rows)."""
+    spark.createDataFrame([], with_mark(schema)).write.mode("append").partitionBy(day_col).parquet(target)
+
+
 def read_merged(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
     """The merged table with its batch marks, or None before the first merge."""
     try:
