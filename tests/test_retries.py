@@ -40,6 +40,7 @@ SCRIPT = textwrap.dedent(
 
 
 def test_lost_task_is_retried_without_changing_the_result(sf0001):
-    env = dict(os.environ, PYTHONPATH=os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")]))
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join([package_root, os.environ.get("PYTHONPATH", "")]))
     done = subprocess.run([sys.executable, "-c", SCRIPT, sf0001], capture_output=True, text=True, timeout=600, env=env)
     assert "RESULT True LOST True" in done.stdout, done.stdout[-2000:] + done.stderr[-2000:]
