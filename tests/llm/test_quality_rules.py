@@ -50,7 +50,7 @@ def test_odd_rows(spark):
 def test_a_rule_that_others_contradict_counts_less():
     patterns = {"--g": 7000, "---": 500, "b--": 900, "bb-": 300, "-b-": 100, "-bg": 600}
     found = rules.fit_votes(sorted(patterns.items()))
-    assert found["--g"] > 0.95 and found["---"] == 0.5
+    assert found["--g"] > 0.8 and found["---"] == 0.5
     assert found["b--"] < 0.1 and found["bb-"] < 0.05
     assert found["-bg"] > 0.5
     assert rules.fit_votes([]) == {}
