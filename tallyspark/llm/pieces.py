@@ -14,6 +14,7 @@ import math
 import re
 import zlib
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ SPACE = "▁"
 SCALE = 1 << 16
 NEVER = -(1 << 60)
 #: Words that a worker process remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+#: Words of up to this many characters, their space included, are solved many at a time.
+SHORT = 32
 
 
 class PieceModel(dict):
@@ -61,17 +64,92 @@ class PieceModel(dict):
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", p.id_to_piece(i)) for i in plain)
         self.bytes = {p.id_to_piece(i): i for i in ids if p.is_byte(i)}
         self.rare = round((lowest - 10) * SCALE)
+        for i in range(128 if self.bytes else 0):  # a byte piece is as good as a piece of its own
+            if not self.edges.get(chr(i)):
+                self.edges[chr(i)] = (self.bytes[f"<0x{i:02X}>"], self.rare)
         self.unknown = p.unk_id()
         self.spelled = [b"" if p.is_control(i) else p.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for name, i in self.bytes.items():
             self.spelled[i] = bytes([int(name[3:5], 16)])
         self.prefixed = p.normalize("a").startswith(SPACE)
+        self._index_edges()
         self._forget()
 
     def _forget(self) -> None:
         self.clear()
         self.score, self.gap, self.first, self.ids = array("q"), array("q"), array("q", [0]), array("i")
 
+    def _index_edges(self) -> None:
+        """The edges by a hash of their characters, for many words at a time."""
+        width = max(map(len, self.edges))
+        codes = _codes(list(self.edges), width)
+        size = np.fromiter(map(len, self.edges), np.int64, len(self.edges))
+        key, keys = np.zeros(len(codes), np.uint64), np.zeros(len(codes), np.uint64)
+        for i in range(width):
+            key = _extended(key, codes[:, i])
+            keys[size == i + 1] = key[size == i + 1]
+        order = np.argsort(keys)
+        edges = [e or (-1, NEVER) for e in self.edges.values()]
+        self.keys = keys[order]
+        if (self.keys[1:] == self.keys[:-1]).any():
+            raise ValueError("two pieces have the same hash")
+        self.edge_ids, self.edge_scores = (np.array([e[i] for e in edges], np.int64)[order] for i in range(2))
+
+    def learn(self, words: list[str]) -> None:
+        """Solve many new short words at once, as ``__missing__`` does one by one."""
+        for width in (8, 16, SHORT):
+            some = [w for w in words if width // 2 <= len(w) + 1 < width or (width == 8 and len(w) < 3)]
+            for at in range(0, len(some), 4096):
+                self._learn(some[at : at + 4096], width)
+
+    def _learn(self, words: list[str], width: int) -> None:
+        codes = _codes([SPACE + w for w in words], width)
+        size, every = np.fromiter(map(len, words), np.int64, len(words)) + 1, np.arange(len(words))
+        best, back = (np.full((len(words), width + 1), NEVER) for _ in range(2))
+        best[:, 0] = 0
+        back[every, size] = 0
+        by, chosen = np.zeros(best.shape, np.int64), np.full(best.shape, -1)
+        odd, edges = np.zeros(len(words), bool), []
+        for i in range(width):
+            rows = np.flatnonzero(size > i)
+            key = np.zeros(len(rows), np.uint64)
+            for j in range(i + 1, width + 1):
+                key = _extended(key, codes[rows, j - 1])
+                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+                alive = (self.keys[at] == key) & (size[rows] >= j)
+                if j == i + 1:
+                    odd[rows[~alive | (self.edge_ids[at] < 0)]] = True
+                rows, key, at = rows[alive], key[alive], at[alive]
+                if not len(rows):
+                    break
+                whole = self.edge_ids[at] >= 0
+                to, score = rows[whole], self.edge_scores[at[whole]]
+                found = best[to, i] + score
+                better = found >= best[to, j]
+                best[to[better], j], by[to[better], j] = found[better], j - i
+                chosen[to[better], j] = self.edge_ids[at[whole]][better]
+                edges.append((i, j, to, score))
+        path, place = np.full(best.shape, -1), size.copy()
+        while len(rows := np.flatnonzero(place > 0)):
+            rows = rows[~odd[rows]] if odd.any() else rows
+            if not len(rows):
+                break
+            path[rows, place[rows]] = chosen[rows, place[rows]]
+            place[rows] -= by[rows, place[rows]]
+        gap, top = np.full(len(words), -NEVER), best[every, size]
+        for i, j, to, score in reversed(edges):
+            rest = back[to, j] + score
+            back[to, i] = np.maximum(back[to, i], rest)
+            loss = np.where((path[to, j] >= 0) & (by[to, j] == j - i), -NEVER, top[to] - best[to, i] - rest)
+            gap[to] = np.minimum(gap[to], loss)
+        sound = np.flatnonzero(~odd)
+        path, first = path[sound], len(self.score)
+        ends = len(self.ids) + np.cumsum((path >= 0).sum(axis=1))
+        self.ids.frombytes(path[path >= 0].astype(np.int32).tobytes())
+        for into, values in ((self.first, ends), (self.score, top[sound]), (self.gap, gap[sound])):
+            into.frombytes(values.astype(np.int64).tobytes())
+        self.update(zip((words[i] for i in sound.tolist()), range(first, len(self.score)), strict=True))
+
     def fallback(self, char: str) -> tuple[tuple[int, ...], int]:
         """Ids and score of a character that no piece covers: its bytes, or the unknown piece."""
         data = char.encode()
@@ -151,8 +229,8 @@ class PieceModel(dict):
 
     def split(self, text: str) -> list[str]:
         """Words of a normalised text, each without the space mark that begins it."""
-        if not self.by_word:
-            return [text]
+        if not self.by_word or not text:
+            return [text] if text else []
         if SPACE * 2 not in text and text[-1:] != SPACE:
             return text.split(SPACE)[1:]
         return [w[1:] for w in re.findall(f"{SPACE}+[^{SPACE}]*", text)]
@@ -163,14 +241,26 @@ class PieceModel(dict):
         An edit ``at, drop, ids`` puts ``ids`` in the place of ``drop`` ids of the best
         segmentation from ``at`` on.
         """
-        text = self.processor.normalize(text)
-        if not text:
-            return np.zeros(0, np.int32), 0, []
-        if self.by_word and text[0] != SPACE:  # a model without a space before the text
-            text = SPACE + text
+        return next(self.encode_all([text], n))
+
+    def encode_all(self, texts: list[str], n: int) -> Iterator[tuple]:
+        """``encode`` for each of ``texts``, whose new words are solved together."""
+        texts = [self.processor.normalize(t) for t in texts]
+        if self.by_word:  # also for a model without a space before the text
+            texts = [t if t[:1] in ("", SPACE) else SPACE + t for t in texts]
+        split = [self.split(t) for t in texts]
         if len(self.score) > REMEMBERED:
             self._forget()
-        words = self.split(text)
+        if self.by_word:
+            new = set()
+            for words in split:
+                new.update(words)
+            self.learn([w for w in new if w not in self and len(w) + 1 < SHORT])
+        return (self._encode(words, n) for words in split)
+
+    def _encode(self, words: list[str], n: int) -> tuple:
+        if not words:
+            return np.zeros(0, np.int32), 0, []
         known = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         first = np.frombuffer(self.first, np.int64)
         start, size = first[known], first[known + 1] - first[known]
@@ -198,6 +288,18 @@ class PieceModel(dict):
         return data[1:] if self.prefixed and data[:1] == " " else data
 
 
+def _codes(words: list[str], width: int) -> np.ndarray:
+    """Code points of words, one row each, padded with 0."""
+    text = "".join(w.ljust(width, "\0") for w in words)
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").reshape(-1, width)
+
+
+def _extended(key: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of strings with one more character each."""
+    key = (key + codes + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return key ^ (key >> np.uint64(32))
+
+
 def _least(values: np.ndarray, n: int) -> np.ndarray:
     """Places of the ``n`` least values in order, equal ones by place."""
     limit = np.partition(values, n)[n]
@@ -223,9 +325,11 @@ def encode_pieces(text: Column | str, model: bytes, n: int = 4) -> Column:
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        pieces, rows = _model(model), []
-        for text in texts.to_pylist():
-            rows.append(pieces.encode(text or "", n))
+        parts = [some(texts[at : at + 256]) for at in range(0, max(1, len(texts)), 256)]
+        return pa.concat_arrays(parts)
+
+    def some(texts: pa.Array) -> pa.Array:
+        rows = list(_model(model).encode_all([t or "" for t in texts.to_pylist()], n))
         lengths = np.cumsum([0, *(len(r[0]) for r in rows)]).astype(np.int32)
         ids = pa.ListArray.from_arrays(lengths, pa.array(np.concatenate([np.zeros(0, np.int32), *(r[0] for r in rows)])))
         others = [

@@ -36,7 +36,7 @@ BLOCK = 4096
 #: Ids after which a task begins a new file, at the end of a document.
 FILE_IDS = 4_000_000
 #: Words whose ids an encoder remembers.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -237,7 +237,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     parts = spark.createDataFrame(parts, "part int, part_start long")
     earlier = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.withColumn("before", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0))).join(parts, "part")
-    starts = starts.select("name", (F.col("part_start") + F.col("before")).alias("file_start"))
+    starts = stored(starts.select("name", (F.col("part_start") + F.col("before")).alias("file_start")), "token-file-starts")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

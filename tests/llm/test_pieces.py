@@ -45,6 +45,20 @@ def test_n_best_are_the_best_of_all(proto, text):
     assert all(model.decode(i) == text for _, i in found)
 
 
+def test_words_solved_together_are_those_solved_alone(proto, sf0001):
+    import pyarrow.parquet as pq
+
+    together, alone = PieceModel(proto), PieceModel(proto)
+    words = {w for t in pq.read_table(f"{sf0001}/documents.parquet")["text"].to_pylist()[:40] for w in together.split("▁" + (t or "").replace(" ", "▁"))}
+    words = sorted(w for w in words | {"", "a", "☃x", "aaaaaa", "x" * 29, "x" * 30} if len(w) < 31)
+    together.learn(words)
+    assert len(together) > 0.95 * len(words)
+    for word in words:
+        a, b = together[word], alone[word]
+        assert together.ids[together.first[a] : together.first[a + 1]] == alone.ids[alone.first[b] : alone.first[b + 1]]
+        assert (together.score[a], together.gap[a]) == (alone.score[b], alone.gap[b])
+
+
 def test_columns_and_round_trip(spark, proto, sf0001):
     texts = [None, "", " ", "  two  spaces ", "line\n\nbreak\r\n", "\0\x07", "x" * 200_000, "a b " * 50_000]
     texts += [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").limit(60).collect()]
