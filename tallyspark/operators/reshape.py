@@ -1,9 +1,8 @@
-"""Column renames, added columns and the category-level reshape."""
+"""Column renames and the category-level reshape."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,23 +37,3 @@ def rename_upload_column(df: DataFrame) -> DataFrame:
     if "ul_kbyte" in df.columns and "ul_byte" in df.columns:
         raise ValueError("input holds both ul_kbyte and ul_byte")
     return df.withColumnsRenamed({"ul_kbyte": "ul_byte"}) if "ul_kbyte" in df.columns else df
-
-
-def ensure_column(df: DataFrame, name: str, dtype: str) -> DataFrame:
-    """Add a typed NULL column only when it is missing."""
-    return df if name in df.columns else df.withColumn(name, F.lit(None).cast(dtype))
-
-
-def project_alias(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select and order columns, renaming each ``source`` to ``target``."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Append tables by column position, keeping duplicates."""
-    return reduce(DataFrame.union, dfs)
-
-
-def union_by_name(*dfs: DataFrame) -> DataFrame:
-    """Append tables by column name, keeping duplicates; the column sets must agree."""
-    return reduce(DataFrame.unionByName, dfs)

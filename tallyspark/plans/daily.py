@@ -16,7 +16,7 @@ from tallyspark.operators.filters import filter_positive
 from tallyspark.operators.reshape import unpivot_levels
 from tallyspark.session import work_folder
 from tallyspark.sources.sinks import write_day_partitions
-from tallyspark.sources.tables import Warehouse, spread_across_cores
+from tallyspark.sources.tables import Warehouse
 
 # Output measure and the daily-usage column it sums.
 DAILY_MEASURES = {
@@ -97,12 +97,31 @@ def app_category_daily(spark: SparkSession, root: str, day: str | None = None, o
 
 def app_category_daily_backfill(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Daily job over every valid day of the usage table in one pass, one partition per day."""
-    usage = spread_across_cores(Warehouse(spark, root).usage_daily())
+    usage = Warehouse(spark, root).usage_daily()
     output = output or work_folder(spark, "app_category_daily_backfill", fresh=True)
     write_day_partitions(daily_category_totals(usage_valid_days(usage)), output)
     return read_daily_output(spark, output)
 
 
+def weekly_category_totals(days: DataFrame) -> DataFrame:
+    """Daily category totals summed per week, Monday to Sunday, with the days that have any."""
+    day = F.to_date("event_partition_date")
+    totals = [c for c in days.columns if c.startswith("total_")]
+    return (
+        days.withColumn("week_start", F.date_format(F.date_trunc("week", day), "yyyy-MM-dd"))
+        .groupBy("mobile_no", "subscription_identifier", "category_level", "category_name", "week_start")
+        .agg(F.countDistinct("event_partition_date").alias("active_days"), *[F.sum(c).alias(c) for c in totals])
+    )
+
+
+def app_category_weekly(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Weekly rollup of the daily category totals, written with one partition per week."""
+    weeks = weekly_category_totals(daily_category_totals(usage_valid_days(Warehouse(spark, root).usage_daily())))
+    output = output or work_folder(spark, "app_category_weekly", fresh=True)
+    write_day_partitions(weeks, output, day_col="week_start")
+    return spark.read.schema(weeks.schema).parquet(output).select(*weeks.columns)
+
+
 # DuckDB statement of the daily job for the latest valid day, written as a union of the
 # four levels rather than an unpivot.
 APP_CATEGORY_DAILY_SQL = """

@@ -22,7 +22,7 @@ from tallyspark.operators.reshape import rename_upload_column, unpivot_levels
 from tallyspark.plans.daily import DAILY_MEASURES, daily_category_totals, usage_for_day, usage_valid_days
 from tallyspark.session import work_folder
 from tallyspark.sources.sinks import write_day_partitions
-from tallyspark.sources.tables import Warehouse, spread_across_cores
+from tallyspark.sources.tables import Warehouse
 
 BAND_KEYS = ("mobile_no", "category_level", "category_name", "timeband", "event_partition_date")
 SESSION_MEASURES = ("dw_byte", "ul_byte", "time_cnt", "duration_sec")
@@ -63,45 +63,22 @@ def session_level_rows(sessions: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-# Most distinct master priorities that are aggregated by their position in sorted order.
-MAX_PRIORITY_VALUES = 10_000
-
-
-def priority_order(master: DataFrame, limit: int = MAX_PRIORITY_VALUES) -> list[str] | None:
-    """The master's distinct non-NULL priorities in ascending order, or None beyond ``limit``."""
-    values = [r[0] for r in master.select("priority").where(F.col("priority").isNotNull()).distinct().limit(limit + 1).collect()]
-    return None if len(values) > limit else sorted(values)
-
-
 def band_totals(sessions: DataFrame, master: DataFrame) -> DataFrame:
     """Per-band totals of the given sessions (already restricted to the days to run).
 
-    ``priority`` is the smallest non-NULL master priority of the group, one of the values
-    the group carries, and the same whatever order rows arrive in. The minimum of a text
-    column would force a sort-based aggregate over every session row; instead the
-    aggregate takes the smallest position of the priority in the master's sorted list of
-    priorities, which keeps the hash aggregate, and the position is mapped back after.
+    ``priority`` is the smallest non-NULL master priority of the group, whatever order rows
+    arrive in. The minimum of a text column needs a sort, so the sessions are first summed
+    for each priority, which hashes, and only those sums meet the minimum.
     """
-    order = priority_order(master)
-    rows = session_level_rows(sessions, master)
-    if order is None:
-        smallest = F.min("priority").alias("priority")
-    else:
-        ranked = F.array(*[F.lit(v) for v in order])
-        rows = rows.withColumn("priority", F.when(F.col("priority").isNotNull(), F.array_position(ranked, F.col("priority"))))
-        smallest = F.min("priority").alias("priority")
-    totals = rows.groupBy(*BAND_KEYS).agg(
-        smallest,
+    per_priority = session_level_rows(sessions, master).groupBy(*BAND_KEYS, "priority").agg(
         F.sum("time_cnt").alias("total_visit_count"),
         F.sum("duration_sec").alias("total_visit_duration"),
         F.sum(volume_bytes(F.col("dw_byte"), F.col("ul_byte"))).alias("total_volume_byte"),
         F.sum("dw_byte").alias("total_download_byte"),
         F.sum("ul_byte").alias("total_upload_byte"),
     )
-    if order is not None:
-        # element_at of a literal array must not see a NULL position: it would not give NULL.
-        position = F.col("priority").cast("int")
-        totals = totals.withColumn("priority", F.when(position.isNotNull(), F.element_at(F.array(*[F.lit(v) for v in order]), position)))
+    sums = [c for c in per_priority.columns if c.startswith("total_")]
+    totals = per_priority.groupBy(*BAND_KEYS).agg(F.min("priority").alias("priority"), *[F.sum(c).alias(c) for c in sums])
     return totals.select(*schemas.BAND_TOTALS.fieldNames())
 
 
@@ -188,7 +165,7 @@ def app_category_timeband_bands_backfill(spark: SparkSession, root: str) -> Data
     checking it, needs exactly this result.
     """
     sessions, master, _ = _inputs(spark, root)
-    return band_totals(sessions_valid_days(spread_across_cores(sessions)), master)
+    return band_totals(sessions_valid_days(sessions), master)
 
 
 def app_category_timeband_backfill(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -198,8 +175,8 @@ def app_category_timeband_backfill(spark: SparkSession, root: str, output: str |
     single pass with one partition per day.
     """
     sessions, master, usage = _inputs(spark, root)
-    bands = band_totals(sessions_valid_days(spread_across_cores(sessions)), master)
-    daily = daily_category_totals(usage_valid_days(spread_across_cores(usage)))
+    bands = band_totals(sessions_valid_days(sessions), master)
+    daily = daily_category_totals(usage_valid_days(usage))
     output = output or work_folder(spark, "app_category_timeband_backfill", fresh=True)
     write_day_partitions(attach_daily_totals(bands, daily), output)
     return read_timeband_output(spark, output)

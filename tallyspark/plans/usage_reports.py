@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import parse_compact_day, valid_compact_day
 from tallyspark.operators.filters import all_positive, filter_positive
-from tallyspark.operators.joins import broadcast_if_small, join_categories
+from tallyspark.operators.joins import join_categories
 from tallyspark.operators.ranking import top_k_per_group
 from tallyspark.operators.reshape import rename_upload_column, unpivot_levels
 from tallyspark.plans.daily import APP_CATEGORY_DAILY_BACKFILL_SQL, DAILY_MEASURES, LEVEL_COLUMNS, usage_valid_days
@@ -23,12 +23,15 @@ from tallyspark.plans.timeband import (
     latest_session_day,
     session_level_rows,
     sessions_for_day,
+    sessions_valid_days,
     timeband_statement,
     timeband_for_day,
 )
 from tallyspark.schemas import APP_CATEGORY_MASTER, APP_USAGE_DAILY
 from tallyspark.sources.tables import Warehouse
 
+# Why the time-band job drops a session.
+REJECT_REASONS = ("non_positive_measure", "unknown_application")
 SESSION_COLUMNS = ("msisdn", "application", "starttime", "ld_hour", "time_cnt", "duration_sec", "dw_byte", "ul_kbyte")
 
 
@@ -74,7 +77,7 @@ def master_duplicate_apps(spark: SparkSession, root: str) -> DataFrame:
 def unknown_applications(spark: SparkSession, root: str) -> DataFrame:
     """Session application ids missing from the master, with their sessions and subscribers."""
     wh = Warehouse(spark, root)
-    known = broadcast_if_small(wh.category_master().select(F.col("application_id").alias("application")).distinct())
+    known = wh.category_master().select(F.col("application_id").alias("application")).distinct()
     unknown = wh.sessions().where(F.col("application").isNotNull()).join(known, "application", "left_anti")
     return unknown.groupBy("application").agg(
         F.count(F.lit(1)).alias("session_rows"), F.countDistinct("msisdn").alias("subscribers")
@@ -147,16 +150,37 @@ def session_rejects(spark: SparkSession, root: str, day: str | None = None) -> D
     wh = Warehouse(spark, root)
     sessions = wh.sessions()
     s = rename_upload_column(sessions_for_day(sessions, _day(sessions, day)))
-    known = broadcast_if_small(
-        wh.category_master().select(F.col("application_id")).distinct().withColumn("known", F.lit(True))
-    )
-    joined = s.join(known, s["application"] == known["application_id"], "left")
-    reason = (
-        F.when(~F.coalesce(all_positive(SESSION_MEASURES), F.lit(False)), F.lit("non_positive_measure"))
-        .when(F.col("known").isNull(), F.lit("unknown_application"))
-    )
     cols = ["msisdn", "application", "starttime", "ld_hour", "time_cnt", "duration_sec", "dw_byte", "ul_byte"]
-    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*cols, "reason")
+    return _with_reject_reason(s, wh.category_master()).where(F.col("reason").isNotNull()).select(*cols, "reason")
+
+
+def _with_reject_reason(sessions: DataFrame, master: DataFrame) -> DataFrame:
+    """Add ``reason``: why the time-band job drops a session, NULL if it keeps it."""
+    known = master.select("application_id").distinct().withColumn("known", F.lit(True))
+    joined = sessions.join(known, sessions["application"] == known["application_id"], "left")
+    reason = F.when(~F.coalesce(all_positive(SESSION_MEASURES), F.lit(False)), F.lit("non_positive_measure")).when(
+        F.col("known").isNull(), F.lit("unknown_application")
+    )
+    return joined.withColumn("reason", reason)
+
+
+def session_reject_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each usage day's sessions that the time-band job drops, by reason.
+
+    Every day with a session has one row for each reason, also where no session has it, so
+    that a feed's quality can be followed from day to day. Sessions without a real start
+    day are left out.
+    """
+    wh = Warehouse(spark, root)
+    sessions = sessions_valid_days(rename_upload_column(wh.sessions()))
+    day = F.date_format(valid_compact_day(F.col("starttime")), "yyyy-MM-dd").alias("event_partition_date")
+    rejected = [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
+    per_day = _with_reject_reason(sessions, wh.category_master()).groupBy(day).agg(F.count(F.lit(1)).alias("sessions"), *rejected)
+    rows = per_day.unpivot(["event_partition_date", "sessions"], list(REJECT_REASONS), "reason", "rejected_sessions")
+    return rows.select(
+        "event_partition_date", "reason", "sessions", "rejected_sessions",
+        (F.col("rejected_sessions").cast("double") / F.col("sessions").cast("double")).alias("reject_share"),
+    )
 
 
 def _by_level_for_day(spark: SparkSession, root: str, day: str | None) -> DataFrame:
@@ -291,21 +315,19 @@ def category_visit_trend(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# log2 of K of the HyperLogLog sketch behind the approximate reach: a relative standard
-# error of about 1.04 / sqrt(K), 1.6 %, with small sets counted from exact coupons.
+# log2 of the number of hashes that the sketch behind the approximate reach keeps.
 REACH_LG_K = 12
 
 
 def category_daily_reach_approx(spark: SparkSession, root: str, lg_k: int = REACH_LG_K) -> DataFrame:
-    """Like `category_daily_reach`, counting subscribers with a mergeable HyperLogLog sketch.
+    """Like `category_daily_reach`, counting subscribers with a mergeable theta sketch.
 
-    The sketch keeps small sets as exact coupons, so tiny categories are not distorted by
-    register collisions, and large ones cost a few kilobytes per group instead of a
-    distinct set. The same sketches (``hll_sketch_agg``) can be stored per day and unioned
-    (``hll_union_agg``) for any range of days.
+    The sketch keeps the smallest hashes of a group, which don't depend on the order or the
+    partitions of the rows. Groups below its size are counted exactly. The same sketches
+    (``theta_sketch_agg``) can be stored per day and united for any range of days.
     """
     return _kept_levels(spark, root).groupBy("event_partition_date", "category_level", "category_name").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("mobile_no", lg_k)).alias("subscribers_approx"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("mobile_no", lg_k)).alias("subscribers_approx"),
         F.sum("count_trans").alias("total_visit_count"),
         F.sum("total_byte").alias("total_volume_byte"),
     )

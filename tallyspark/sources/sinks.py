@@ -53,8 +53,3 @@ def write_day_partitions(
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole Parquet table."""
     df.write.mode("overwrite").parquet(path)
-
-
-def cap_output_files(df: DataFrame, n: int = MAX_FILES_PER_DAY) -> DataFrame:
-    """Merge partitions down to at most ``n`` without a shuffle; never raises the count."""
-    return df.coalesce(n)

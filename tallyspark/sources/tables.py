@@ -22,19 +22,6 @@ def conform(df: DataFrame, schema: T.StructType, what: str = "input") -> DataFra
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread_across_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores over all of them.
-
-    A small table stored as one file with one row group is read by a single task, which
-    then also joins, reshapes and pre-aggregates every row alone. Such an input is small by
-    construction, so a round-robin shuffle of it is cheap; filters and column pruning still
-    reach the scan below it. A large input already has at least as many partitions as
-    cores and is returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet and conform it to ``schema``; only the footer is read up front."""
     return conform(spark.read.parquet(path), schema, path)

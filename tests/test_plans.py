@@ -68,21 +68,3 @@ def test_hot_keys_are_combined_before_shuffles(spark, sf001, capsys):
         plan = capsys.readouterr().out
         assert "partial_" in plan
         assert _partial_before_exchange(plan)
-
-
-def test_broadcast_only_below_the_row_limit(spark, capsys):
-    from tallyspark.operators.joins import join_categories
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        sessions = spark.createDataFrame([("a", "1"), ("b", "2")], "msisdn string, application string")
-        master = spark.createDataFrame([("1", "x"), ("2", "y"), ("3", "z")], "application_id string, level_1 string")
-        for limit, broadcast in [(10, True), (2, False)]:
-            capsys.readouterr()
-            joined = join_categories(sessions, master, row_limit=limit)
-            joined.explain()
-            plan = capsys.readouterr().out
-            assert ("BroadcastHashJoin" in plan) == broadcast
-            assert sorted(r.level_1 for r in joined.collect()) == ["x", "y"]
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -22,17 +22,28 @@ def test_approximate_reach_within_bounds(spark, sf001):
     assert all(r.a == r.b for r in rows)
 
 
-def test_approximate_reach_ignores_partitioning(spark, sf001):
-    from pyspark.sql import functions as F
-
-    rows = usage_reports._kept_levels(spark, sf001)
-    keys = ["event_partition_date", "category_level", "category_name"]
+def test_approximate_reach_ignores_partitioning(spark):
+    rows = spark.range(40_000).select((F.col("id") % 2).alias("g"), F.concat(F.lit("01"), "id").alias("mobile_no"))
 
     def estimate(df):
-        out = df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg("mobile_no", usage_reports.REACH_LG_K)).alias("n"))
-        return sorted((tuple(str(x) for x in r) for r in out.collect()))
-
-    assert estimate(rows.coalesce(1)) == estimate(rows.repartition(7, "mobile_no"))
+        reach = F.theta_sketch_estimate(F.theta_sketch_agg("mobile_no", usage_reports.REACH_LG_K))
+        return sorted(tuple(r) for r in df.groupBy("g").agg(reach).collect())
+
+    found = estimate(rows.coalesce(1))
+    assert found == estimate(rows.repartition(7)) == estimate(rows.repartition(50, "mobile_no"))
+    assert all(abs(n - 20_000) <= 0.05 * 20_000 for _, n in found)
+
+
+def test_reject_rates_agree_with_the_rejected_sessions(spark, sf0001):
+    rates = {(r.event_partition_date, r.reason): r for r in usage_reports.session_reject_rates(spark, sf0001).collect()}
+    assert len(rates) % 2 == 0 and all(0 <= r.rejected_sessions <= r.sessions for r in rates.values())
+    for day in ("2026-03-05", "2026-03-31"):
+        dropped = usage_reports.session_rejects(spark, sf0001, day=day.replace("-", "")).groupBy("reason").count().collect()
+        counts = {r["reason"]: r["count"] for r in dropped}
+        for reason in usage_reports.REJECT_REASONS:
+            row = rates[day, reason]
+            assert row.rejected_sessions == counts.get(reason, 0)
+            assert row.reject_share == row.rejected_sessions / row.sessions
 
 
 def test_preview_is_a_sub_multiset(spark, sf001):

@@ -1,9 +1,8 @@
-"""Small DataFrame steps: level reshape, renames, typed columns, unions, file caps."""
+"""Small DataFrame steps: level reshape and renames."""
 
 import pytest
 
-from tallyspark.operators.reshape import ensure_column, project_alias, rename_upload_column, union_all, union_by_name, unpivot_levels
-from tallyspark.sources.sinks import cap_output_files
+from tallyspark.operators.reshape import rename_upload_column, unpivot_levels
 
 
 def test_unpivot_keeps_null_names(spark):
@@ -14,27 +13,10 @@ def test_unpivot_keeps_null_names(spark):
         unpivot_levels(df, ["l1", "l2"], ids=["id"])
 
 
-def test_upload_rename_and_typed_columns(spark):
+def test_upload_rename(spark):
     df = spark.createDataFrame([(5,)], "ul_kbyte bigint")
     renamed = rename_upload_column(df)
     assert renamed.columns == ["ul_byte"] and renamed.first().ul_byte == 5
     assert rename_upload_column(renamed).columns == ["ul_byte"]
     with pytest.raises(ValueError):
         rename_upload_column(spark.createDataFrame([(1, 2)], "ul_kbyte bigint, ul_byte bigint"))
-    added = ensure_column(renamed, "priority", "string")
-    assert added.schema["priority"].dataType.simpleString() == "string" and added.first().priority is None
-    assert ensure_column(added, "priority", "int").schema["priority"].dataType.simpleString() == "string"
-
-
-def test_projection_and_unions(spark):
-    a = spark.createDataFrame([("m", 1)], "msisdn string, n int")
-    b = spark.createDataFrame([(2, "k")], "n int, msisdn string")
-    assert project_alias(a, {"msisdn": "mobile_no", "n": "visits"}).columns == ["mobile_no", "visits"]
-    assert sorted(tuple(r) for r in union_by_name(a, b, a).collect()) == [("k", 2), ("m", 1), ("m", 1)]
-    assert union_all(a, a).count() == 2
-
-
-def test_file_cap_never_raises_partitions(spark):
-    df = spark.range(100).repartition(4)
-    assert cap_output_files(df, 2).rdd.getNumPartitions() == 2
-    assert cap_output_files(df, 10).rdd.getNumPartitions() == 4
