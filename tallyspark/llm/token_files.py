@@ -16,9 +16,11 @@ touching the rest. A file holds, little-endian:
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
@@ -37,6 +39,10 @@ BLOCK = 4096
 FILE_IDS = 4_000_000
 #: Words whose ids an encoder remembers.
 REMEMBERED = 400_000
+#: How byte-level tokenizers write the bytes that have no visible character of their own.
+BYTE_SYMBOLS = {
+    byte: 256 + i for i, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))
+}
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -117,9 +123,11 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         spec = json.loads(tokenizer_json)
         before = spec.get("pre_tokenizer") or {}
         self.by_word = (
@@ -149,11 +157,13 @@ class Encoder:
         if len(self.words) + len(new) > REMEMBERED:
             self.words.clear()
             new = list({w for words in split for w in words})
-        stems = {w: s for w in new if (s := w.rstrip(".,;:!?#*$%&|")) != w and s.isalpha()}
+        stems = {w: s for w in new if (s := w.rstrip(".,;:!?#*$%&|")) != w and _latin(s)}
         tails = {w[len(s) :] for w, s in stems.items()}
         plain = list({*(w for w in new if w not in stems), *stems.values()} - self.words.keys())
-        for at in range(0, len(plain), 4096):
-            some = plain[at : at + 4096]
+        self.words.update((w, self._unit(w)) for w in plain if _latin(w))
+        plain = [w for w in plain if not _latin(w)]
+        for at in range(0, len(plain), 1024):
+            some = plain[at : at + 1024]
             raw = [w[1:] if w[:1] == "\n" else " " + w for w in some]
             self.words.update(zip(some, self._ids(raw), strict=True))
         ends = dict(zip(tails, self._ids(list(tails)), strict=True))
@@ -161,6 +171,11 @@ class Encoder:
             self.words[w] = self.words[s] + ends[w[len(s) :]]
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
 
+    def _unit(self, word: str) -> bytes:
+        """Ids of a space and letters, which reach the tokenizer's model in one piece."""
+        symbols = f" {word}".encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+
     @staticmethod
     def _split(text: str) -> list[str]:
         if re.search(r" (?!\S)", text):
@@ -171,6 +186,11 @@ class Encoder:
         return words
 
 
+def _latin(word: str) -> bool:
+    """Whether ``word`` has Latin letters only, which all versions of Unicode agree on."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0250")
+
+
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder's address, as Spark writes it."""
     parts = urlsplit(uri)
@@ -203,8 +223,8 @@ def write_token_files(
 
         store.create_dir(path, recursive=True)
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                some = batch.slice(at, 512)
+            for at in range(0, len(batch), 256):
+                some = batch.slice(at, 256)
                 texts = [t or "" for t in some.column(1).to_pylist()]
                 for name, ids in zip(some.column(0).to_pylist(), encoder.encode(texts), strict=True):
                     names.append(name)

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -45,6 +46,12 @@ def test_word_by_word_encoding_equals_that_of_whole_texts(tokenizer_json, monkey
     assert [encoder.encode([t])[0].tolist() for t in TEXTS] == want
 
 
+def test_documents_encode_like_whole_texts(tokenizer_json, sf0001):
+    texts = [t or "" for t in pq.read_table(f"{sf0001}/documents.parquet")["text"].to_pylist()]
+    whole = Tokenizer.from_str(tokenizer_json).encode_batch(texts, add_special_tokens=False)
+    assert [e.tolist() for e in token_files.Encoder(tokenizer_json).encode(texts)] == [e.ids for e in whole]
+
+
 def test_files_hold_all_documents_in_order(spark, tokenizer_json, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_IDS", 300)
     rows = [(i * 7 % 200, f"text number {i} " * (i % 9)) for i in range(200)] + [(3, None), (3, "a"), (None, "b"), (150, "a")]
