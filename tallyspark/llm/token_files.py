@@ -38,7 +38,7 @@ BLOCK = 4096
 #: Ids after which a task begins a new file, at the end of a document.
 FILE_IDS = 4_000_000
 #: Words whose ids an encoder remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: How byte-level tokenizers write the bytes that have no visible character of their own.
 BYTE_SYMBOLS = {
     byte: 256 + i for i, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))
