@@ -38,11 +38,12 @@ BLOCK = 4096
 #: Ids after which a task begins a new file, at the end of a document.
 FILE_IDS = 4_000_000
 #: Words whose ids an encoder remembers.
-REMEMBERED = 250_000
+REMEMBERED = 300_000
 #: How byte-level tokenizers write the bytes that have no visible character of their own.
 BYTE_SYMBOLS = {
     byte: 256 + i for i, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))
 }
+SPACED = chr(BYTE_SYMBOLS[32])
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -160,8 +161,9 @@ class Encoder:
         stems = {w: s for w in new if (s := w.rstrip(".,;:!?#*$%&|")) != w and _latin(s)}
         tails = {w[len(s) :] for w, s in stems.items()}
         plain = list({*(w for w in new if w not in stems), *stems.values()} - self.words.keys())
-        self.words.update((w, self._unit(w)) for w in plain if _latin(w))
-        plain = [w for w in plain if not _latin(w)]
+        units = {w for w in plain if _latin(w)}
+        self.words.update((w, self._unit(w)) for w in units)
+        plain = [w for w in plain if w not in units]
         for at in range(0, len(plain), 1024):
             some = plain[at : at + 1024]
             raw = [w[1:] if w[:1] == "\n" else " " + w for w in some]
@@ -173,7 +175,7 @@ class Encoder:
 
     def _unit(self, word: str) -> bytes:
         """Ids of a space and letters, which reach the tokenizer's model in one piece."""
-        symbols = f" {word}".encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        symbols = f" {word}".encode().decode("latin-1").translate(BYTE_SYMBOLS) if not word.isascii() else SPACED + word
         return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
 
     @staticmethod
@@ -202,7 +204,8 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every text, append ``end_id`` and write the ids in ascending order of ``id_col``.
 
-    Null ids come first, rows with equal ids in order of their text; a null text is empty.
+    Null ids come first, rows with equal ids in order of a hash of their text; a null text is
+    empty.
     ``folder`` must be new and shared by the cluster. Returns the files written, in the order
     of their names: ``part, number, name, n_ids``. A repeated task writes the same files
     again, each complete before it gets its name.
@@ -238,7 +241,9 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist([dict(zip(("part", "number", "name", "n_ids"), w, strict=True)) for w in written], kind)
 
     kind = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("name", pa.string()), ("n_ids", pa.int64())])
-    ordered = docs.select(id_col, text_col).repartitionByRange(id_col, text_col).sortWithinPartitions(id_col, text_col)
+    # The range's sample of keys passes through the driver, so it has a hash for the text.
+    keys = F.col(id_col), F.xxhash64(text_col)
+    ordered = docs.select(id_col, text_col).repartitionByRange(*keys).sortWithinPartitions(*keys)
     return stored(ordered.mapInArrow(write, "part int, number int, name string, n_ids long"), "token-file-list")
 
 

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from tallyspark.llm import token_files
@@ -61,7 +62,8 @@ def test_files_hold_all_documents_in_order(spark, tokenizer_json, monkeypatch):
     assert files.count() > 5
     found = token_files.read_token_files(files, folder).orderBy("start").collect()
     whole, start = Tokenizer.from_str(tokenizer_json), 0
-    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or ""))
+    digest = lambda t: 42 if t is None else (xxhash.xxh64(t.encode(), seed=42).intdigest() + (1 << 63)) % (1 << 64) - (1 << 63)
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, digest(r[1])))
     for row, (name, text) in zip(found, want, strict=True):
         ids = [*whole.encode(text or "", add_special_tokens=False).ids, 0]
         assert (row.doc_id, row.start, row.ids) == (name, start, ids)
