@@ -205,9 +205,8 @@ def write_token_files(
     """Encode every text, append ``end_id`` and write the ids in ascending order of ``id_col``.
 
     Null ids come first, rows with equal ids in order of a hash of their text; a null text is
-    empty.
-    ``folder`` must be new and shared by the cluster. Returns the files written, in the order
-    of their names: ``part, number, name, n_ids``. A repeated task writes the same files
+    empty. ``folder`` must be new and shared by the cluster. Returns the files written, in the
+    order of their names: ``part, number, name, n_ids``. A repeated task writes the same files
     again, each complete before it gets its name.
     """
 
