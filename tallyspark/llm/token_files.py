@@ -20,7 +20,6 @@ import os
 import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
@@ -38,12 +37,9 @@ BLOCK = 4096
 #: Ids after which a task begins a new file, at the end of a document.
 FILE_IDS = 4_000_000
 #: Words whose ids an encoder remembers.
-REMEMBERED = 250_000
-#: How byte-level tokenizers write the bytes that have no visible character of their own.
-BYTE_SYMBOLS = {
-    byte: 256 + i for i, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))
-}
-SPACED = chr(BYTE_SYMBOLS[32])
+REMEMBERED = 600_000
+#: How byte-level tokenizers write a space in their vocabulary.
+SPACE = "\u0120"
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -76,7 +72,7 @@ def file_bytes(doc_ids: Sequence[int | None], ids: Sequence[np.ndarray], vocabul
     """One file with the ids of each document."""
     bits = max(1, (vocabulary - 1).bit_length())
     every = np.concatenate([*ids, np.zeros(0, np.uint32)]).astype(np.uint32)
-    body = pack(every, bits).astype("<u8").tobytes()
+    body = b"".join(pack(every[at : at + 64 * BLOCK], bits).astype("<u8").tobytes() for at in range(0, len(every), 64 * BLOCK))
     starts = np.cumsum([0, *map(len, ids)]).astype("<u8")
     names = np.array([i or 0 for i in doc_ids], "<i8").tobytes()
     named = bytes(i is not None for i in doc_ids).ljust(-(-len(doc_ids) // 8) * 8, b"\0")
@@ -128,7 +124,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model = self.tokenizer.model
         spec = json.loads(tokenizer_json)
         before = spec.get("pre_tokenizer") or {}
         self.by_word = (
@@ -139,6 +134,9 @@ class Encoder:
             and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in spec.get("added_tokens", []))
         )
         self.words: dict[str, bytes] = {}
+        tokens = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(tokens.values(), default=0) + 1, bool)
+        self.spaced[[i for token, i in tokens.items() if token.startswith(SPACE)]] = True
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
@@ -151,32 +149,26 @@ class Encoder:
         # A first word has no space before it, so it is kept with a line break instead: no
         # other word of these lists begins with one.
         split = [self._split(t) for t in texts]
-        new = set()
+        used = set()
         for words in split:
-            new.update(words)
-        new = list(new.difference(self.words))
+            used.update(words)
+        new = used.difference(self.words)
         if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
-            new = list({w for words in split for w in words})
-        stems = {w: s for w in new if (s := w.rstrip(".,;:!?#*$%&|")) != w and _latin(s)}
-        tails = {w[len(s) :] for w, s in stems.items()}
-        plain = list({*(w for w in new if w not in stems), *stems.values()} - self.words.keys())
-        units = {w for w in plain if _latin(w)}
-        self.words.update((w, self._unit(w)) for w in units)
-        plain = [w for w in plain if w not in units]
+            # Words of these texts stay, as they are likely to come again.
+            self.words = {w: self.words[w] for w in used.difference(new)}
+        odd = [w for w in new if " " in w or w[0] == "\n"]
+        self.words.update(zip(odd, self._ids([w[1:] if w[0] == "\n" else " " + w for w in odd]), strict=True))
+        plain = list(new.difference(odd))
         for at in range(0, len(plain), 1024):
-            some = plain[at : at + 1024]
-            raw = [w[1:] if w[:1] == "\n" else " " + w for w in some]
-            self.words.update(zip(some, self._ids(raw), strict=True))
-        ends = dict(zip(tails, self._ids(list(tails)), strict=True))
-        for w, s in stems.items():
-            self.words[w] = self.words[s] + ends[w[len(s) :]]
+            self._remember(plain[at : at + 1024])
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
 
-    def _unit(self, word: str) -> bytes:
-        """Ids of a space and letters, which reach the tokenizer's model in one piece."""
-        symbols = f" {word}".encode().decode("latin-1").translate(BYTE_SYMBOLS) if not word.isascii() else SPACED + word
-        return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+    def _remember(self, words: list[str]) -> None:
+        """Encode words without spaces as one text and cut its ids where a space begins a token."""
+        ids = next(self._ids([" " + " ".join(words)]))
+        starts = np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")]) * 4
+        ends = [*starts[1:].tolist(), len(ids)]
+        self.words.update((w, ids[a:b]) for w, a, b in zip(words, starts.tolist(), ends, strict=True))
 
     @staticmethod
     def _split(text: str) -> list[str]:
@@ -188,11 +180,6 @@ class Encoder:
         return words
 
 
-def _latin(word: str) -> bool:
-    """Whether ``word`` has Latin letters only, which all versions of Unicode agree on."""
-    return word.isalpha() and (word.isascii() or max(word) < "\u0250")
-
-
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder's address, as Spark writes it."""
     parts = urlsplit(uri)
