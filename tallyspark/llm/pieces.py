@@ -34,6 +34,28 @@ REMEMBERED = 400_000
 SHORT = 32
 
 
+class Spelling:
+    """Turns the piece ids of a SentencePiece model back into text."""
+
+    def __init__(self, model: bytes):
+        import sentencepiece
+
+        p = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.prefixed = p.normalize("a").startswith(SPACE)
+        self.pieces = []
+        for i in range(p.get_piece_size()):
+            name = p.id_to_piece(i)
+            if p.is_byte(i):
+                self.pieces.append(bytes([int(name[3:5], 16)]))
+            else:
+                self.pieces.append(b"" if p.is_control(i) else name.replace(SPACE, " ").encode())
+
+    def decode(self, ids: list[int]) -> str:
+        """Text of ``ids``; the space that the model puts before a text is taken off again."""
+        data = b"".join(map(self.pieces.__getitem__, ids)).decode(errors="replace")
+        return data[1:] if self.prefixed and data[:1] == " " else data
+
+
 class PieceModel(dict):
     """Pieces and scores of a SentencePiece model; as a mapping, the number of each known word.
 
@@ -68,10 +90,6 @@ class PieceModel(dict):
             if not self.edges.get(chr(i)):
                 self.edges[chr(i)] = (self.bytes[f"<0x{i:02X}>"], self.rare)
         self.unknown = p.unk_id()
-        self.spelled = [b"" if p.is_control(i) else p.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-        for name, i in self.bytes.items():
-            self.spelled[i] = bytes([int(name[3:5], 16)])
-        self.prefixed = p.normalize("a").startswith(SPACE)
         self._index_edges()
         self._forget()
 
@@ -282,11 +300,6 @@ class PieceModel(dict):
             ways = heapq.nsmallest(n, [*ways, *((a + b, x + y) for a, x in ways for b, y in others)], key=lambda w: w[0])
         return ids, score, [(score - loss, sorted(edits)) for loss, edits in ways[1:]]
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of ``ids``; the space that the model puts before a text is taken off again."""
-        data = b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace")
-        return data[1:] if self.prefixed and data[:1] == " " else data
-
 
 def _codes(words: list[str], width: int) -> np.ndarray:
     """Code points of words, one row each, padded with 0."""
@@ -348,7 +361,8 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
     """Text of each array of ids; null for null."""
 
     def decode(lists: pa.Array) -> pa.Array:
-        pieces = _model(model)
-        return pa.array([None if i is None else pieces.decode(i) for i in lists.to_pylist()], pa.string())
+        # A worker that only decodes needs no lattice, and lists of one text at a time.
+        spelling = worker_state(("spelling", zlib.crc32(model)), lambda: Spelling(model))
+        return pa.array((spelling.decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in lists), pa.string())
 
     return arrow_udf(decode, T.StringType())(ids)

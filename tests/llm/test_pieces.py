@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyspark.llm.pieces import SCALE, PieceModel, decode_pieces, encode_pieces
+from tallyspark.llm.pieces import SCALE, PieceModel, Spelling, decode_pieces, encode_pieces
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,7 @@ def test_n_best_are_the_best_of_all(proto, text):
     assert [s for s, _ in found] == [s for s, _ in every[:6]]
     assert len({tuple(i) for _, i in found}) == len(found)
     assert all((s, tuple(i)) in every for s, i in found)
-    assert all(model.decode(i) == text for _, i in found)
+    assert all(Spelling(proto).decode(i) == text for _, i in found)
 
 
 def test_words_solved_together_are_those_solved_alone(proto, sf0001):
