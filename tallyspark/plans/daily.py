@@ -66,7 +66,7 @@ def usage_valid_days(usage: DataFrame) -> DataFrame:
 
 
 def latest_usage_day(usage: DataFrame) -> str:
-    """The most recent valid usage day, the default run day."""
+    """The most recent valid usage day."""
     day = usage_valid_days(usage).agg(F.max("partition_date")).first()[0]
     if day is None:
         raise ValueError("the usage table holds no valid day")
@@ -88,10 +88,9 @@ def run_daily_job(spark: SparkSession, usage: DataFrame, day: str, output: str)
     return read_daily_output(spark, output, day)
 
 
-def app_category_daily(spark: SparkSession, root: str, day: str | None = None, output: str | None = None) -> DataFrame:
-    """Daily job for ``day`` (``yyyy-MM-dd`` or ``yyyyMMdd``; by default the latest day)."""
+def app_category_daily(spark: SparkSession, root: str, day: str, output: str | None = None) -> DataFrame:
+    """Daily job for ``day`` (``yyyy-MM-dd`` or ``yyyyMMdd``)."""
     usage = Warehouse(spark, root).usage_daily()
-    day = parse_run_day(day) if day is not None else latest_usage_day(usage)
     return run_daily_job(spark, usage, day, output or work_folder(spark, "app_category_daily", fresh=True))
 
 

@@ -7,9 +7,8 @@ curated plus quarantined rows always equal the input.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +23,19 @@ from tallyspark.sources.tables import Warehouse
 QUARANTINE_COLUMNS = ("source", "location_id", "sales_date", "running_no", "product_code", "amount", "reason")
 
 
-@contextmanager
-def read_once(*frames: DataFrame):
-    """Keep the given inputs while a job writes several tables from them.
+def write_load(df: DataFrame, path: str, load: str) -> DataFrame:
+    """Write one load's rows beside those of other loads and return them read back.
 
-    The curated and quarantine tables are written by two Spark jobs; keeping the input
-    (memory first, then local disk) saves reading and parsing it a second time. Lost
-    blocks are recomputed from the source files.
+    Repeating a load under the same name replaces its rows.
     """
-    kept = [f.persist(StorageLevel.MEMORY_AND_DISK) for f in frames]
-    try:
-        yield kept
-    finally:
-        for f in kept:
-            f.unpersist()
+    folder = f"{path}/load={load}"
+    write_table(df, folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def new_load() -> str:
+    """A name for a load that has none."""
+    return uuid.uuid4().hex[:12]
 
 
 def _typed_sales(df: DataFrame, amount_col: str, source: str) -> DataFrame:
@@ -73,20 +71,20 @@ def split_sales(df: DataFrame, amount_col: str, source: str) -> tuple[DataFrame,
     return curated, quarantine
 
 
-def ingest_sales(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Curate sales lines and promotions; return the quarantine table read back.
+def ingest_sales(spark: SparkSession, root: str, output: str | None = None, load: str | None = None) -> DataFrame:
+    """Curate sales lines and promotions; return the rows that this load set aside.
 
-    Writes ``<output>/sales_detail``, ``<output>/sales_promotion`` and ``<output>/quarantine``.
+    Writes ``<output>/sales_detail``, ``<output>/sales_promotion`` and ``<output>/quarantine``,
+    each with one partition per load, so later loads keep the rows of earlier ones.
     """
     wh = Warehouse(spark, root)
     output = output or work_folder(spark, "ingest_sales", fresh=True)
-    with read_once(wh.sales_detail(), wh.sales_promotion()) as (raw_detail, raw_promo):
-        detail, detail_bad = split_sales(raw_detail, "total_amount", "detail")
-        promo, promo_bad = split_sales(raw_promo, "discount_amount", "promotion")
-        write_table(detail, f"{output}/sales_detail")
-        write_table(promo, f"{output}/sales_promotion")
-        write_table(detail_bad.unionByName(promo_bad), f"{output}/quarantine")
-    return spark.read.parquet(f"{output}/quarantine").select(*QUARANTINE_COLUMNS)
+    load = load or new_load()
+    detail, detail_bad = split_sales(wh.sales_detail(), "total_amount", "detail")
+    promo, promo_bad = split_sales(wh.sales_promotion(), "discount_amount", "promotion")
+    write_load(detail, f"{output}/sales_detail", load)
+    write_load(promo, f"{output}/sales_promotion", load)
+    return write_load(detail_bad.unionByName(promo_bad).select(*QUARANTINE_COLUMNS), f"{output}/quarantine", load)
 
 
 def split_sessions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,17 +95,17 @@ def split_sessions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return curated, sessions.where(day.isNull())
 
 
-def ingest_app_sessions(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def ingest_app_sessions(spark: SparkSession, root: str, output: str | None = None, load: str | None = None) -> DataFrame:
     """Land raw sessions into ``<output>/curated`` partitioned by usage day.
 
-    Sessions without a real start day go to ``<output>/quarantine`` with all their columns.
+    Sessions without a real start day go to ``<output>/quarantine`` with all their columns,
+    in a partition for each load.
     Returns the curated table read back.
     """
     output = output or work_folder(spark, "ingest_app_sessions", fresh=True)
-    with read_once(Warehouse(spark, root).sessions()) as (raw,):
-        curated, rejected = split_sessions(raw)
-        write_day_partitions(curated, f"{output}/curated")
-        write_table(rejected, f"{output}/quarantine")
+    curated, rejected = split_sessions(Warehouse(spark, root).sessions())
+    write_day_partitions(curated, f"{output}/curated")
+    write_load(rejected, f"{output}/quarantine", load or new_load())
     return spark.read.schema(schemas.CURATED_SESSIONS).parquet(f"{output}/curated").select(*schemas.CURATED_SESSIONS.fieldNames())
 
 
@@ -117,17 +115,16 @@ def split_usage_days(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usage.where(valid), usage.where(~F.coalesce(valid, F.lit(False)))
 
 
-def ingest_usage_daily(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def ingest_usage_daily(spark: SparkSession, root: str, output: str | None = None, load: str | None = None) -> DataFrame:
     """Land daily usage into ``<output>/curated`` partitioned by ``partition_date``.
 
     Loading a day again replaces only that day. Rows with an invalid day go to
-    ``<output>/quarantine``. Returns the curated table read back.
+    ``<output>/quarantine``, in a partition for each load. Returns the curated table read back.
     """
     output = output or work_folder(spark, "ingest_usage_daily", fresh=True)
-    with read_once(Warehouse(spark, root).usage_daily()) as (usage,):
-        curated, rejected = split_usage_days(usage)
-        write_day_partitions(curated, f"{output}/curated", day_col="partition_date")
-        write_table(rejected, f"{output}/quarantine")
+    curated, rejected = split_usage_days(Warehouse(spark, root).usage_daily())
+    write_day_partitions(curated, f"{output}/curated", day_col="partition_date")
+    write_load(rejected, f"{output}/quarantine", load or new_load())
     return spark.read.schema(schemas.APP_USAGE_DAILY).parquet(f"{output}/curated").select(*schemas.APP_USAGE_DAILY.fieldNames())
 
 

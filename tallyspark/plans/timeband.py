@@ -107,7 +107,7 @@ def timeband_for_day(sessions: DataFrame, master: DataFrame, usage: DataFrame, y
 
 
 def latest_session_day(sessions: DataFrame) -> str:
-    """The most recent real start day of the sessions, as ``yyyyMMdd``: the default run day."""
+    """The most recent real start day of the sessions, as ``yyyyMMdd``."""
     day = sessions.select(valid_compact_day(F.col("starttime")).alias("d")).agg(F.max("d")).first()[0]
     if day is None:
         raise ValueError("the sessions hold no valid start day")
@@ -136,26 +136,23 @@ def _inputs(spark: SparkSession, root: str):
     return wh.sessions(), wh.category_master(), wh.usage_daily()
 
 
-def app_category_timeband(spark: SparkSession, root: str, day: str | None = None, output: str | None = None) -> DataFrame:
-    """Time-band job for ``day`` (``yyyyMMdd``; by default the latest session day)."""
+def app_category_timeband(spark: SparkSession, root: str, day: str, output: str | None = None) -> DataFrame:
+    """Time-band job for ``day`` (``yyyyMMdd``)."""
     sessions, master, usage = _inputs(spark, root)
-    day = parse_compact_day(day) if day is not None else latest_session_day(sessions)
     return run_timeband_job(spark, sessions, master, usage, day, output or work_folder(spark, "app_category_timeband", fresh=True))
 
 
-def app_category_timeband_by_level(spark: SparkSession, root: str, day: str | None = None, output: str | None = None) -> DataFrame:
+def app_category_timeband_by_level(spark: SparkSession, root: str, day: str, output: str | None = None) -> DataFrame:
     """Time-band job that also matches the category level when attaching daily totals."""
     sessions, master, usage = _inputs(spark, root)
-    day = parse_compact_day(day) if day is not None else latest_session_day(sessions)
     out = output or work_folder(spark, "app_category_timeband_by_level", fresh=True)
     return run_timeband_job(spark, sessions, master, usage, day, out, match_level=True)
 
 
-def app_category_timeband_bands(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def app_category_timeband_bands(spark: SparkSession, root: str, day: str) -> DataFrame:
     """Band totals of one day's sessions, before daily totals are attached."""
     sessions, master, _ = _inputs(spark, root)
-    day = parse_compact_day(day) if day is not None else latest_session_day(sessions)
-    return band_totals(sessions_for_day(sessions, day), master)
+    return band_totals(sessions_for_day(sessions, parse_compact_day(day)), master)
 
 
 def app_category_timeband_bands_backfill(spark: SparkSession, root: str) -> DataFrame:

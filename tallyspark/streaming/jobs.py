@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark import schemas
-from tallyspark.plans.daily import DAILY_KEYS, DAILY_MEASURES, daily_category_totals, usage_valid_days
+from tallyspark.plans.daily import DAILY_KEYS, daily_category_totals, usage_valid_days
 from tallyspark.plans.timeband import BAND_KEYS, band_totals, sessions_valid_days
 from tallyspark.streaming.merge import ensure_merged_table, merge_into_day_table, read_merged_table
 
-BAND_SUMS = ("total_visit_count", "total_visit_duration", "total_volume_byte", "total_download_byte", "total_upload_byte")
-
 
 def _stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -46,9 +44,9 @@ def session_band_stream(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         totals = band_totals(sessions_valid_days(batch), master)
-        merge_into_day_table(totals, batch_id, target, schemas.BAND_TOTALS, BAND_KEYS, BAND_SUMS, ["priority"])
+        merge_into_day_table(totals, batch_id, target, schemas.BAND_TOTALS, BAND_KEYS, ["priority"])
 
-    ensure_merged_table(spark, target, schemas.BAND_TOTALS)
+    ensure_merged_table(spark, target)
     stream = _stream(spark, source, schemas.APP_SESSIONS, max_files_per_trigger)
     return _run(stream, merge_batch, checkpoint, once)
 
@@ -69,18 +67,18 @@ def daily_usage_upsert_stream(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         totals = daily_category_totals(usage_valid_days(batch))
-        merge_into_day_table(totals, batch_id, target, schemas.DAILY_CATEGORY_TOTALS, DAILY_KEYS, list(DAILY_MEASURES), ["priority"])
+        merge_into_day_table(totals, batch_id, target, schemas.DAILY_CATEGORY_TOTALS, DAILY_KEYS)
 
-    ensure_merged_table(spark, target, schemas.DAILY_CATEGORY_TOTALS)
+    ensure_merged_table(spark, target)
     stream = _stream(spark, source, schemas.APP_USAGE_DAILY, max_files_per_trigger)
     return _run(stream, merge_batch, checkpoint, once)
 
 
 def band_stream_result(spark: SparkSession, target: str) -> DataFrame:
     """The per-band totals kept by :func:`session_band_stream`."""
-    return read_merged_table(spark, target, schemas.BAND_TOTALS)
+    return read_merged_table(spark, target, schemas.BAND_TOTALS, BAND_KEYS, ["priority"])
 
 
 def daily_upsert_result(spark: SparkSession, target: str) -> DataFrame:
     """The category totals kept by :func:`daily_usage_upsert_stream`."""
-    return read_merged_table(spark, target, schemas.DAILY_CATEGORY_TOTALS)
+    return read_merged_table(spark, target, schemas.DAILY_CATEGORY_TOTALS, DAILY_KEYS)

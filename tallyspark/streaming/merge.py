@@ -1,53 +1,67 @@
-"""Merging micro-batch totals into a day-partitioned table by key.
+"""Running totals kept by a stream: each batch adds a version, and a published list says which count.
 
-The table itself holds the running totals, so no unbounded state is kept by the stream
-and a row that arrives days late still updates its own day. Each merge rewrites only the
-day partitions the batch touches, through a dynamic partition overwrite.
+A batch writes its totals to a folder of their own and then publishes that folder with one
+small file, which appears whole or not at all. Readers add up the published folders only, so
+a run that dies before publishing leaves the table as it was, and a batch that is replayed
+after publishing is skipped. Nothing already written is ever changed.
 
-Exactly-once: every row of a rewritten day carries the id of the batch that rewrote it.
-A batch replayed after a failure skips the days that already carry its id (or a later
-one) and merges only the rest, so a crash between two day commits neither loses nor
-double-counts rows.
+Every ``FOLD_EVERY`` batches the totals so far are folded into one folder, which bounds what
+a reader has to add up.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.sources.sinks import write_day_partitions
 
-BATCH_MARK = "merged_batch"
+PUBLISHED = "batch long, version string, whole boolean"
+FOLD_EVERY = 50
 
 
-def with_mark(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(BATCH_MARK, T.LongType(), True)])
+def ensure_merged_table(spark: SparkSession, target: str) -> None:
+    """Create the list of published versions unless it exists (appending no rows)."""
+    spark.createDataFrame([], PUBLISHED).write.mode("append").parquet(f"{target}/published")
 
 
-def ensure_merged_table(spark: SparkSession, target: str, schema: T.StructType, day_col: str = "event_partition_date") -> None:
-    """Create ``target`` as an empty day-partitioned table unless it exists (appending no rows)."""
-    spark.createDataFrame([], with_mark(schema)).write.mode("append").partitionBy(day_col).parquet(target)
+def _published(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(PUBLISHED).parquet(f"{target}/published")
 
 
-def read_merged(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
-    """The merged table with its batch marks, or None before the first merge."""
-    try:
-        return spark.read.schema(with_mark(schema)).parquet(target).select(*with_mark(schema).fieldNames())
-    except AnalysisException:
-        return None
+def _publish(spark: SparkSession, target: str, batch_id: int, version: str, whole: bool) -> None:
+    row = spark.createDataFrame([(batch_id, version, whole)], PUBLISHED)
+    row.coalesce(1).write.mode("append").parquet(f"{target}/published")
 
 
-def read_merged_table(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The merged totals without batch marks."""
-    merged = read_merged(spark, target, schema)
-    if merged is None:
+def _add_up(rows: DataFrame, schema: T.StructType, keys: Sequence[str], mins: Sequence[str]) -> DataFrame:
+    """One row per key: totals add, ``mins`` take the smallest, other columns are null."""
+    sums = [c for c in schema.fieldNames() if c.startswith("total_")]
+    added = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in mins])
+    return added.select(*[F.col(f.name) if f.name in added.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def _versions(spark: SparkSession, target: str, schema: T.StructType) -> list[DataFrame]:
+    """The published folders since the last one that holds all totals, at most ``FOLD_EVERY``."""
+    published = _published(spark, target)
+    last = published.where("whole").agg(F.max("batch")).first()[0]
+    names = [r.version for r in published.where(F.col("batch") >= (-1 if last is None else last)).collect()]
+    return [spark.read.schema(schema).parquet(f"{target}/{name}").select(*schema.fieldNames()) for name in names]
+
+
+def read_merged_table(
+    spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str], mins: Sequence[str] = ()
+) -> DataFrame:
+    """The totals of all published batches, one row per key."""
+    versions = _versions(spark, target, schema)
+    if not versions:
         return spark.createDataFrame([], schema)
-    return merged.select(*schema.fieldNames())
+    return _add_up(reduce(DataFrame.unionByName, versions), schema, keys, mins)
 
 
 def merge_into_day_table(
@@ -56,42 +70,23 @@ def merge_into_day_table(
     target: str,
     schema: T.StructType,
     keys: Sequence[str],
-    sums: Sequence[str],
     mins: Sequence[str] = (),
     day_col: str = "event_partition_date",
 ) -> None:
-    """Add ``batch_totals`` (one row per key) into ``target``: sums add, mins take the smaller.
+    """Add ``batch_totals`` (one row per key) to the totals in ``target``, once per batch id.
 
     ``day_col`` must never be NULL in ``batch_totals``. A target belongs to one stream
     checkpoint: batch ids restart with a new checkpoint, so a new checkpoint needs a new
     target.
     """
     spark = batch_totals.sparkSession
-    # The totals are used twice (days touched, then the merge); keep them instead of
-    # reading the batch's files again. Lost blocks are recomputed from those files.
-    batch_totals = batch_totals.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _merge(spark, batch_totals, batch_id, target, schema, keys, sums, mins, day_col)
-    finally:
-        batch_totals.unpersist()
-
-
-def _merge(spark, batch_totals, batch_id, target, schema, keys, sums, mins, day_col) -> None:
-    days = [r[0] for r in batch_totals.select(day_col).distinct().collect()]
-    if not days:
-        return
-    existing = read_merged(spark, target, schema)
-    applied: dict[str, int] = {}
-    if existing is not None:
-        existing = existing.where(F.col(day_col).isin(days))
-        applied = {r[0]: r[1] for r in existing.groupBy(day_col).agg(F.max(BATCH_MARK)).collect()}
-    todo = [d for d in days if applied.get(d, -1) < batch_id]
-    if not todo:
+    ensure_merged_table(spark, target)
+    if not _published(spark, target).where(F.col("batch") == batch_id).isEmpty():
         return
-    fresh = batch_totals.where(F.col(day_col).isin(todo)).select(*schema.fieldNames())
-    if existing is not None:
-        fresh = existing.where(F.col(day_col).isin(todo)).select(*schema.fieldNames()).unionByName(fresh)
-    merged = fresh.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in mins])
-    merged = merged.select(*schema.fieldNames(), F.lit(batch_id).cast("long").alias(BATCH_MARK))
-    # The merge reads the partitions it replaces; a reliable checkpoint cuts that lineage.
-    write_day_partitions(merged.checkpoint(eager=True), target, day_col)
+    whole = batch_id % FOLD_EVERY == FOLD_EVERY - 1
+    rows = batch_totals.select(*schema.fieldNames())
+    if whole:
+        rows = _add_up(reduce(DataFrame.unionByName, _versions(spark, target, schema), rows), schema, keys, mins)
+    version = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+    write_day_partitions(rows, f"{target}/{version}", day_col)
+    _publish(spark, target, batch_id, version, whole)

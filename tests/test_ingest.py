@@ -53,3 +53,14 @@ def test_both_upload_columns_are_rejected(spark):
     spark.createDataFrame([(1, 2)], "ul_kbyte bigint, ul_byte bigint").write.mode("overwrite").parquet(folder)
     with pytest.raises(ValueError, match="both ul_kbyte and ul_byte"):
         read_sessions(spark, folder)
+
+
+def test_two_loads_keep_all_rows(spark):
+    output = tempfile.mkdtemp(prefix="ingest-test-")
+    for load, days in (("a", ["2024-01-15", "bad"]), ("b", ["2024-01-16", None, "2024-02-30"]), ("b", ["2024-01-16", None, "2024-02-30"])):
+        root = tempfile.mkdtemp(prefix="ingest-test-")
+        rows = [("0811", "S1", "Media", "Video", "Video", None, 1, 2, 3, 1, 1, day) for day in days]
+        spark.createDataFrame(rows, schemas.APP_USAGE_DAILY).write.parquet(f"{root}/app_usage_daily.parquet")
+        ingest.ingest_usage_daily(spark, root, output, load)
+    assert spark.read.parquet(f"{output}/curated").count() == 2
+    assert spark.read.parquet(f"{output}/quarantine").count() == 3

@@ -3,13 +3,14 @@
 import datetime
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark import schemas
-from tallyspark.plans.daily import DAILY_KEYS, DAILY_MEASURES, daily_category_totals, usage_valid_days
+from tallyspark.plans.daily import DAILY_KEYS, daily_category_totals, usage_valid_days
 from tallyspark.plans.timeband import band_totals, sessions_valid_days
-from tallyspark.streaming import jobs
-from tallyspark.streaming.merge import merge_into_day_table, read_merged_table
+from tallyspark.streaming import jobs, merge
+from tallyspark.streaming.merge import read_merged_table
 from tallyspark.sources.tables import Warehouse
 from tests.conftest import normalized
 
@@ -29,17 +30,42 @@ def test_band_stream_resumes_and_counts_late_rows(spark, sf001):
     assert normalized(jobs.band_stream_result(spark, target).collect()) == normalized(expected.collect())
 
 
-def test_replayed_batch_is_not_merged_twice(spark):
+@pytest.fixture
+def totals(spark):
+    rows = [("0811", "S1", "Media", "Video", "Video", None, 1, 2, 3, 1, 1, day) for day in ("2024-01-15", "2024-01-16")]
+    return daily_category_totals(usage_valid_days(spark.createDataFrame(rows, schemas.APP_USAGE_DAILY)))
+
+
+def _merged(spark, target):
+    rows = read_merged_table(spark, target, schemas.DAILY_CATEGORY_TOTALS, DAILY_KEYS).collect()
+    assert len(rows) in (0, 8)
+    return {r.total_visit_count for r in rows}
+
+
+def test_replayed_batch_is_not_merged_twice(spark, totals, monkeypatch):
+    monkeypatch.setattr(merge, "FOLD_EVERY", 3)
     target = tempfile.mkdtemp(prefix="merge-test-") + "/t"
-    usage = spark.createDataFrame(
-        [("0811", "S1", "Media", "Video", "Video", None, 1, 2, 3, 1, 1, "2024-01-15"), ("0811", "S1", "Media", "Video", "Video", None, 1, 2, 3, 1, 1, "2024-01-16")],
-        schemas.APP_USAGE_DAILY,
-    )
-    totals = daily_category_totals(usage_valid_days(usage))
-    args = (target, schemas.DAILY_CATEGORY_TOTALS, DAILY_KEYS, list(DAILY_MEASURES), ["priority"])
-    merge_into_day_table(totals, 0, *args)
-    merge_into_day_table(totals, 0, *args)
-    merge_into_day_table(totals, 1, *args)
-    out = read_merged_table(spark, target, schemas.DAILY_CATEGORY_TOTALS)
-    assert {r.total_visit_count for r in out.collect()} == {2}
-    assert out.count() == 8
+    for batch in (0, 0, 1, 2, 2, 3):
+        merge.merge_into_day_table(totals, batch, target, schemas.DAILY_CATEGORY_TOTALS, DAILY_KEYS)
+        assert _merged(spark, target) == {batch + 1}
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_batch_that_dies_around_publishing_counts_once(spark, totals, monkeypatch, published):
+    target = tempfile.mkdtemp(prefix="merge-test-") + "/t"
+    args = (target, schemas.DAILY_CATEGORY_TOTALS, DAILY_KEYS)
+    merge.merge_into_day_table(totals, 0, *args)
+    publish = merge._publish
+
+    def die(*given):
+        if published:
+            publish(*given)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(merge, "_publish", die)
+    with pytest.raises(KeyboardInterrupt):
+        merge.merge_into_day_table(totals, 1, *args)
+    assert _merged(spark, target) == ({2} if published else {1})
+    monkeypatch.setattr(merge, "_publish", publish)
+    merge.merge_into_day_table(totals, 1, *args)
+    assert _merged(spark, target) == {2}
