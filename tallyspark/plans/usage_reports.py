@@ -151,10 +151,10 @@ def session_rejects(spark: SparkSession, root: str, day: str | None = None) -> D
     sessions = wh.sessions()
     s = rename_upload_column(sessions_for_day(sessions, _day(sessions, day)))
     cols = ["msisdn", "application", "starttime", "ld_hour", "time_cnt", "duration_sec", "dw_byte", "ul_byte"]
-    return _with_reject_reason(s, wh.category_master()).where(F.col("reason").isNotNull()).select(*cols, "reason")
+    return with_reject_reason(s, wh.category_master()).where(F.col("reason").isNotNull()).select(*cols, "reason")
 
 
-def _with_reject_reason(sessions: DataFrame, master: DataFrame) -> DataFrame:
+def with_reject_reason(sessions: DataFrame, master: DataFrame) -> DataFrame:
     """Add ``reason``: why the time-band job drops a session, NULL if it keeps it."""
     known = master.select("application_id").distinct().withColumn("known", F.lit(True))
     joined = sessions.join(known, sessions["application"] == known["application_id"], "left")
@@ -175,7 +175,7 @@ def session_reject_rates(spark: SparkSession, root: str) -> DataFrame:
     sessions = sessions_valid_days(rename_upload_column(wh.sessions()))
     day = F.date_format(valid_compact_day(F.col("starttime")), "yyyy-MM-dd").alias("event_partition_date")
     rejected = [F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS]
-    per_day = _with_reject_reason(sessions, wh.category_master()).groupBy(day).agg(F.count(F.lit(1)).alias("sessions"), *rejected)
+    per_day = with_reject_reason(sessions, wh.category_master()).groupBy(day).agg(F.count(F.lit(1)).alias("sessions"), *rejected)
     rows = per_day.unpivot(["event_partition_date", "sessions"], list(REJECT_REASONS), "reason", "rejected_sessions")
     return rows.select(
         "event_partition_date", "reason", "sessions", "rejected_sessions",
