@@ -29,7 +29,7 @@ SPACE = "▁"
 SCALE = 1 << 16
 NEVER = -(1 << 60)
 #: Words that a worker process remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Words of up to this many characters, their space included, are solved many at a time.
 SHORT = 32
 
@@ -325,16 +325,21 @@ def _model(proto: bytes) -> PieceModel:
     return worker_state(("pieces", zlib.crc32(proto)), lambda: PieceModel(proto))
 
 
+def _spelling(proto: bytes) -> Spelling:
+    return worker_state(("spelling", zlib.crc32(proto)), lambda: Spelling(proto))
+
+
 EDIT = pa.struct([("at", pa.int32()), ("drop", pa.int32()), ("ids", pa.list_(pa.int32()))])
 OTHER = pa.struct([("score", pa.float64()), ("edits", pa.list_(EDIT))])
 
 
-def encode_pieces(text: Column | str, model: bytes, n: int = 4) -> Column:
+def encode_pieces(text: Column | str, model: bytes, n: int = 4, decoded: bool = False) -> Column:
     """Struct ``ids, score, others`` for each text: the best segmentation and the next ``n - 1``.
 
     Each of ``others`` has its score and the edits that make it from ``ids``; there are fewer
     if the text has fewer segmentations. ``model`` is the content of a SentencePiece model
-    file. Null and empty texts have no ids.
+    file. Null and empty texts have no ids. With ``decoded``, the struct also has
+    ``round_trip``: whether ``ids`` decode to the text, tested where they are made.
     """
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -342,7 +347,8 @@ def encode_pieces(text: Column | str, model: bytes, n: int = 4) -> Column:
         return pa.concat_arrays(parts)
 
     def some(texts: pa.Array) -> pa.Array:
-        rows = list(_model(model).encode_all([t or "" for t in texts.to_pylist()], n))
+        plain = [t or "" for t in texts.to_pylist()]
+        rows = list(_model(model).encode_all(plain, n))
         lengths = np.cumsum([0, *(len(r[0]) for r in rows)]).astype(np.int32)
         ids = pa.ListArray.from_arrays(lengths, pa.array(np.concatenate([np.zeros(0, np.int32), *(r[0] for r in rows)])))
         others = [
@@ -350,11 +356,15 @@ def encode_pieces(text: Column | str, model: bytes, n: int = 4) -> Column:
             for r in rows
         ]
         score = pa.array([r[1] / SCALE for r in rows], pa.float64())
-        return pa.StructArray.from_arrays([ids, score, pa.array(others, pa.list_(OTHER))], ["ids", "score", "others"])
+        fields = {"ids": ids, "score": score, "others": pa.array(others, pa.list_(OTHER))}
+        if decoded:
+            decode = _spelling(model).decode
+            fields["round_trip"] = pa.array((decode(r[0].tolist()) == t for r, t in zip(rows, plain, strict=True)), pa.bool_())
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     edit = "struct<at:int,drop:int,ids:array<int>>"
-    kind = f"struct<ids:array<int>,score:double,others:array<struct<score:double,edits:array<{edit}>>>>"
-    return arrow_udf(encode, kind)(text)
+    kind = f"ids:array<int>,score:double,others:array<struct<score:double,edits:array<{edit}>>>"
+    return arrow_udf(encode, f"struct<{kind},round_trip:boolean>" if decoded else f"struct<{kind}>")(text)
 
 
 def decode_pieces(ids: Column | str, model: bytes) -> Column:
@@ -362,7 +372,7 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
 
     def decode(lists: pa.Array) -> pa.Array:
         # A worker that only decodes needs no lattice, and lists of one text at a time.
-        spelling = worker_state(("spelling", zlib.crc32(model)), lambda: Spelling(model))
+        spelling = _spelling(model)
         return pa.array((spelling.decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in lists), pa.string())
 
     return arrow_udf(decode, T.StringType())(ids)

@@ -13,7 +13,7 @@ from pyspark.sql.functions import arrow_udf
 from tallyspark.llm.importance import resample
 from tallyspark.llm.language import fit_languages
 from tallyspark.llm.mixing import mix, word_count
-from tallyspark.llm.pieces import decode_pieces, encode_pieces
+from tallyspark.llm.pieces import encode_pieces
 from tallyspark.llm.pivots import quantised, top_k
 from tallyspark.llm.quality_rules import judge_quality
 from tallyspark.llm.secrets import find_secrets
@@ -57,10 +57,9 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Best segmentation of each document with the next three, and whether it decodes to the text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", encode_pieces("text", model).alias("pieces"))
-    same = decode_pieces("pieces.ids", model) == F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.size("pieces.ids").cast("long").alias("n_pieces"), "pieces.*", same.alias("round_trip"))
+    pieces = encode_pieces("text", tokenizer_file("piece_bpe_32k.model"), decoded=True)
+    docs = _table(spark, sf_dir, "documents").select("doc_id", pieces.alias("pieces"))
+    return docs.select("doc_id", F.size("pieces.ids").cast("long").alias("n_pieces"), "pieces.*")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -62,10 +62,10 @@ def test_words_solved_together_are_those_solved_alone(proto, sf0001):
 def test_columns_and_round_trip(spark, proto, sf0001):
     texts = [None, "", " ", "  two  spaces ", "line\n\nbreak\r\n", "\0\x07", "x" * 200_000, "a b " * 50_000]
     texts += [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").limit(60).collect()]
-    table = spark.createDataFrame([(t,) for t in texts], "text string").select("text", encode_pieces("text", proto).alias("p"))
+    table = spark.createDataFrame([(t,) for t in texts], "text string").select("text", encode_pieces("text", proto, decoded=True).alias("p"))
     rows = table.select("text", "p", decode_pieces("p.ids", proto).alias("back")).collect()
     for r in rows:
-        assert r.back == (r.text or "")
+        assert r.back == (r.text or "") and r.p.round_trip
         scores = [r.p.score, *(o.score for o in r.p.others)]
         assert scores == sorted(scores, reverse=True) and len(r.p.others) <= 3
     assert table.limit(0).collect() == []
