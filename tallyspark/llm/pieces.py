@@ -28,8 +28,8 @@ SPACE = "▁"
 #: Scores are integers of this fraction, so that sums are exact and ties are ties.
 SCALE = 1 << 16
 NEVER = -(1 << 60)
-#: Words that a worker process remembers.
-REMEMBERED = 250_000
+#: Words that a worker process remembers, in about 150 bytes each.
+REMEMBERED = 1_500_000
 #: Words of up to this many characters, their space included, are solved many at a time.
 SHORT = 32
 
