@@ -21,6 +21,9 @@ from tallyspark.llm.common import SPACES, stored
 
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Words of a window in which different words are counted. Over a whole text their share falls
+#: with its length in any prose.
+VARIETY_WINDOW = 5000
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_capitals",
     "n_letters", "n_shouts",
@@ -61,6 +64,7 @@ def measures(text: str | None) -> tuple[int, ...]:
     """The counts named in ``MEASURES``; all 0 for a null text.
 
     Words are runs of characters other than ASCII white space, lines those with a word.
+    Different words are counted in each window of ``VARIETY_WINDOW`` words and added up.
     """
     text = text or ""
     data = text.encode()
@@ -75,7 +79,7 @@ def measures(text: str | None) -> tuple[int, ...]:
         len(lines) - len(set(lines)),
         repeated_words(words),
         len(lines),
-        len(set(words)),
+        sum(len(set(words[i : i + VARIETY_WINDOW])) for i in range(0, len(words), VARIETY_WINDOW)),
         capitals,
         capitals + small,
         data.count(b"!!"),

@@ -29,6 +29,16 @@ def test_measures():
         assert rules.measures(text)[:5] == slow_measures(text)
 
 
+def test_word_variety_does_not_fall_with_length():
+    rng = random.Random(4)
+    weights = [1 / rank for rank in range(1, 30_001)]
+    words = [f"w{i}" for i in rng.choices(range(30_000), weights, k=300_000)]
+    share = lambda n: n / rules.measures(" ".join(words[:n]))[rules.MEASURES.index("n_distinct_words")]
+    assert len(words) / len(set(words)) > 8
+    assert abs(share(300_000) - share(5000)) < 0.2 and share(300_000) < 4
+    assert share(5000) == 5000 / len(set(words[:5000]))
+
+
 def test_votes_find_the_bad_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
