@@ -21,6 +21,7 @@ from tallyspark.llm.common import SPACES, stored
 
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ASCII = bytes(range(128))
 #: Words of a window in which different words are counted. Over a whole text their share falls
 #: with its length in any prose.
 VARIETY_WINDOW = 5000
@@ -65,6 +66,7 @@ def measures(text: str | None) -> tuple[int, ...]:
 
     Words are runs of characters other than ASCII white space, lines those with a word.
     Different words are counted in each window of ``VARIETY_WINDOW`` words and added up.
+    Letters and capitals are those of all scripts.
     """
     text = text or ""
     data = text.encode()
@@ -72,6 +74,7 @@ def measures(text: str | None) -> tuple[int, ...]:
     lines = [line for line in data.split(b"\n") if line and not line.isspace()]
     capitals = len(data) - len(data.translate(None, CAPITALS))
     small = len(data) - len(data.translate(None, CAPITALS.lower()))
+    others = "".join(filter(str.isalpha, data.translate(None, ASCII).decode()))
     return (
         len(words),
         len(text) - sum(map(text.count, SPACES)),
@@ -80,8 +83,8 @@ def measures(text: str | None) -> tuple[int, ...]:
         repeated_words(words),
         len(lines),
         sum(len(set(words[i : i + VARIETY_WINDOW])) for i in range(0, len(words), VARIETY_WINDOW)),
-        capitals,
-        capitals + small,
+        capitals + sum(map(str.isupper, others)),
+        capitals + small + len(others),
         data.count(b"!!"),
     )
 

@@ -39,6 +39,15 @@ def test_word_variety_does_not_fall_with_length():
     assert share(5000) == 5000 / len(set(words[:5000]))
 
 
+def test_capitals_are_a_share_of_the_letters_of_all_scripts():
+    counts = lambda text: rules.measures(text)[7:9]
+    assert counts("Die Größe Ä") == (3, 9)
+    assert counts("Страны НАТО и NATO") == (9, 15)
+    assert counts("يستخدم الجهاز منفذ USB") == (3, 19)
+    assert counts("यह USB है") == (3, 6)  # vowel signs are no letters
+    assert counts("漢字 12 ½") == (0, 2)
+
+
 def test_votes_find_the_bad_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
