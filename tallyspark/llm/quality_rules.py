@@ -27,7 +27,7 @@ ASCII = bytes(range(128))
 VARIETY_WINDOW = 5000
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_capitals",
-    "n_letters", "n_shouts",
+    "n_letters", "n_shouts", "n_function_words",
 )
 
 #: For each fault: the measure, what it is divided by, the share from which its rule votes
@@ -42,6 +42,29 @@ FAULTS = {
     "shouting": ("n_shouts", "n_words", 0.20, 0.03),
     "long_words": ("word_chars", "n_words", 14.0, None),
 }
+#: Share of function words from which a text reads as sentences. This rule votes that a text
+#: is good whatever faults it has, so it can outweigh a fault that a clean text shows by chance.
+LEAST_FUNCTION_WORDS = 0.15
+#: Frequent small words of many languages, in small letters as inside a sentence.
+FUNCTION_WORDS = frozenset(
+    """
+    the of and to in is that it for was on with as by at be this are or an not from have but they which
+    der die das und ist von zu den mit ein eine nicht des dem im auf für sich als auch es werden wird
+    le la les de des du et un une est que qui dans pour pas sur par au avec ne se sont ce
+    el los las y en una por con para del al lo su como más pero no
+    il di che per non sono della del i gli da si nel
+    o a os as do da e em um uma não com dos na
+    het een van en dat op te zijn voor niet met
+    i w na z że się nie do jest
+    och att det som en på av är för inte
+    ve bir bu için ile da de
+    и в не на что с по как это из к от для но а о
+    і у на що з та до не
+    και το η ο του της να με για από τον την είναι
+    في من على إلى أن التي الذي عن مع هذا هذه ما لا كان
+    है के में की का और से को पर यह एक हैं ने भी कि
+    """.encode().split()
+)
 
 
 def repeated_words(words: list[bytes], window: int = 8) -> int:
@@ -86,6 +109,7 @@ def measures(text: str | None) -> tuple[int, ...]:
         capitals + sum(map(str.isupper, others)),
         capitals + small + len(others),
         data.count(b"!!"),
+        sum(map(FUNCTION_WORDS.__contains__, words)),
     )
 
 
@@ -107,7 +131,8 @@ def rule_votes(measured: str) -> Column:
         votes.append(F.when(share >= bad, "b").otherwise("-"))
         if trace is not None:
             clean &= F.coalesce(share <= trace, F.lit(False))
-    return F.concat(*votes, F.when(clean, "g").otherwise("-"))
+    sentences = F.try_divide(F.col(f"{measured}.n_function_words"), F.col(f"{measured}.n_words")) >= LEAST_FUNCTION_WORDS
+    return F.concat(*votes, F.when(clean, "g").otherwise("-"), F.when(sentences, "g").otherwise("-"))
 
 
 def fit_votes(patterns: Iterable[tuple[str, int]], rounds: int = 200) -> dict[str, float]:

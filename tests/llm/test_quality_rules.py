@@ -59,6 +59,20 @@ def test_votes_find_the_bad_texts(spark, sf001):
     assert sum(not r.kept for r in bad) >= 0.9 * len(bad)
 
 
+def test_sentences_outweigh_a_single_fault(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("text")
+    lines = [f"Part{i} of the book{i} is not in the ship{i} but it went with the crew{i}." for i in range(12)]
+    refrain = "So they went on to sea."
+    made_up = {
+        "refrain": "\n".join(f"{line}\n{refrain}" for line in lines),
+        "acronyms": " ".join(f"The {a} and the {b} met with the {a}{b}." for a in ("NATOUNESCO", "OPECUNICEF") for b in ("INTERPOL", "EURATOM", "CERNESA")),
+        "symbols": " ".join(f"w{i}$$$" for i in range(60)),
+    }
+    judged = rules.judge_quality(docs.unionByName(spark.createDataFrame([(t,) for t in made_up.values()], "text string")))
+    kept = {r.text: r.kept for r in judged.select("row.text", "kept").where(F.col("text").isin(*made_up.values())).collect()}
+    assert {name: kept[text] for name, text in made_up.items()} == {"refrain": True, "acronyms": True, "symbols": False}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, ""), (None, "word " * 500)]
     found = rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string"))
