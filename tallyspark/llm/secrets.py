@@ -26,7 +26,9 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}PRIVATE KEY)-----([^-]+)-----END \1-----")
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}PRIVATE KEY)-----((?:[^-]|-(?!----))+)-----END \1-----")
+#: Line breaks, also those written as backslash-n in JSON, settings and source code.
+LINE_BREAK = re.compile(r"(?:\\+r)?\\+n|\r\n?")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{40,}={0,2}")
 LONG_HEX = re.compile(r"(?a)(?<!\w)[0-9A-Fa-f]{80,}(?!\w)")
 JWT = re.compile(r"(?<![A-Za-z0-9_.-])e[wy][A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
@@ -115,8 +117,9 @@ def key_structure(data: bytes | None) -> str | None:
 
 def pem_structure(body: str) -> str | None:
     """Key encoding inside an armoured block; an encrypted one must name its cipher."""
-    head, _, rest = body.strip().rpartition("\n\n")
-    data = decode_base64("".join((rest if head else body).split()))
+    lines = [line.strip() for line in LINE_BREAK.sub("\n", body).split("\n")]
+    head, _, rest = "\n".join(lines).strip().rpartition("\n\n")
+    data = decode_base64("".join(rest.split()))
     if head:
         return "rsa-encrypted" if "DEK-Info:" in head and data and len(data) % 8 == 0 else None
     return key_structure(data)
