@@ -29,7 +29,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}PRIVATE KEY)-----((?:[^-]|-(?!----))+)-----END \1-----")
 #: Line breaks, also those written as backslash-n in JSON, settings and source code.
 LINE_BREAK = re.compile(r"(?:\\+r)?\\+n|\r\n?")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{40,}={0,2}")
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
+#: First line of a key wrapped over several lines: a DER sequence or an OpenSSH key.
+WRAPPED = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\n))(?=M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/_-]{40,}(?=\\|\s)")
+NEXT_LINE = re.compile(r"(?:(?:\\+r)?\\+n|\r?\n)[ \t]*([A-Za-z0-9+/_-]+={0,2})(?![^\s\\\"'`,;)}\]<])")
 LONG_HEX = re.compile(r"(?a)(?<!\w)[0-9A-Fa-f]{80,}(?!\w)")
 JWT = re.compile(r"(?<![A-Za-z0-9_.-])e[wy][A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
@@ -125,6 +128,36 @@ def pem_structure(body: str) -> str | None:
     return key_structure(data)
 
 
+def wrapped_key(text: str, first: re.Match) -> tuple[int, str] | None:
+    """End and encoding of the key whose base64 starts with the line ``first``, if it is one.
+
+    A DER key says how long it is. An OpenSSH key ends with the first shorter line, or before
+    it if that line is no part of it.
+    """
+    start = decode_base64(first[0][:20])
+    need = None
+    if start[0] == 0x30:
+        more = start[1] & 127 if start[1] > 127 else 0
+        inner = start[2 + more :]
+        if more > 4 or not (inner[:3] in (b"\2\1\0", b"\2\1\1") or inner[:1] == b"\x30"):
+            return None
+        size = 2 + more + (int.from_bytes(start[2 : 2 + more], "big") if more else start[1])
+        need = -(-size * 4 // 3)
+    lines, length, ends = [first[0]], len(first[0]), [first.end()]
+    while (need is None or length < need) and (line := NEXT_LINE.match(text, ends[-1])):
+        if need is None and line[1].startswith(first[0][:19]):
+            break
+        lines.append(line[1])
+        length += len(line[1])
+        ends.append(line.end())
+        if need is None and len(line[1]) < len(first[0]):
+            break
+    for count in (len(lines), len(lines) - 1)[: 1 if need else 2]:
+        if count > 1 and (structure := key_structure(decode_base64("".join(lines[:count])))):
+            return ends[count - 1], structure
+    return None
+
+
 def token_structure(text: str) -> str | None:
     """Algorithm of a signed token whose header parses and whose signature has its size."""
     head, payload, signature = text.split(".")
@@ -170,6 +203,9 @@ def secrets_in(text: str | None) -> list[tuple[str, int, int, str | None]]:
         for m in pattern.finditer(text):
             if not any(a <= m.start() < b for a, b in blocks) and (structure := key_structure(decode(m[0]))):
                 found.append(("key", *m.span(), structure))
+    for m in WRAPPED.finditer(text):
+        if not any(a <= m.start() < b for a, b in blocks) and (key := wrapped_key(text, m)):
+            found.append(("key", m.start(), *key))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
