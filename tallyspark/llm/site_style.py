@@ -32,16 +32,17 @@ INLINE = frozenset(
 )
 #: Elements that never hold main text.
 FURNITURE = frozenset(
-    "head title script style noscript template nav footer aside form button input select option textarea fieldset iframe "
+    "head title script style noscript template nav footer aside button input select option textarea fieldset iframe "
     "object svg canvas dialog menu".split()
 )
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar".split())
-#: Words of class names and ids that mark furniture.
+#: Words of class names and ids that mark furniture, unless the element wraps the page's main part.
 FURNITURE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted "
     "promotion related sharing share sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+COMMENT_WORDS = frozenset(("comment", "comments", "disqus"))
 MAIN = frozenset(("article", "main"))
 #: Elements whose start ends an open element of the same kind, up to one of the others.
 CLOSES = {
@@ -66,6 +67,8 @@ class Node:
     style: str
     path: int
     furniture: bool
+    doubtful: bool = False
+    comments: bool = False
     items: list = field(default_factory=list)
     seen: dict = field(default_factory=dict)
 
@@ -91,12 +94,13 @@ class _Tree(HTMLParser):
             tag in FURNITURE
             or "hidden" in values
             or values.get("role", "").lower() in FURNITURE_ROLES
-            or bool(words and tag not in ("html", "body", *MAIN) and not FURNITURE_WORDS.isdisjoint(words))
             or (tag in MAIN and not {"comment", "comments", "related", "promo"}.isdisjoint(words))
             or (tag == "header" and not any(n.tag in MAIN for n in self.open))
         )
+        named = bool(words and tag not in ("html", "body", *MAIN) and not FURNITURE_WORDS.isdisjoint(words))
+        doubtful = not furniture and (named or tag == "form")
         path = xxhash.xxh3_64_intdigest(f"{above.path} {style} {place}") >> 1
-        node = Node(tag, style, path, furniture)
+        node = Node(tag, style, path, furniture or doubtful, doubtful, doubtful and not COMMENT_WORDS.isdisjoint(words))
         above.items.append(node)
         if tag not in VOID and len(self.open) < 200:
             self.open.append(node)
@@ -121,11 +125,42 @@ class _Tree(HTMLParser):
                 break
 
 
+def _spare_wrappers(root: Node) -> None:
+    """Take forms and elements with a furniture name that wrap the page's main part as ordinary ones.
+
+    They hold over half of the page's text, or an article or main element with over a quarter
+    of it. Readers' comments don't count as text, however long they are.
+    """
+    doubtful = []
+
+    def weigh(node: Node) -> tuple[int, int]:
+        size = article = 0
+        for item in node.items:
+            if isinstance(item, str):
+                size += len(item) if not item.isspace() else 0
+            elif item.doubtful or not item.furniture:
+                inside, longest = weigh(item)
+                size, article = size + inside, max(article, longest)
+        if node.tag in MAIN:
+            article = size
+        if node.doubtful:
+            doubtful.append((node, size, article))
+            if node.comments and not article:
+                return 0, 0
+        return size, article
+
+    total, _ = weigh(root)
+    for node, size, article in doubtful:
+        if 4 * article > total or (2 * size > total and not node.comments):
+            node.furniture = False
+
+
 def parse(html: str | None) -> Node:
     """The page's tree. Unclosed, misplaced and cut elements end where browsers end them."""
     tree = _Tree()
     tree.feed(CUT_TAG.sub("", html or ""))
     tree.close()
+    _spare_wrappers(tree.root)
     return tree.root
 
 

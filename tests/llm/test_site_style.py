@@ -19,6 +19,11 @@ from tallyspark.llm import site_style
         ("<article>real<article class=comment>reader</article></article>", "real"),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "a b c d"),
         ("<p>cut <a href='x", "cut"),
+        ("<div class=has-sidebar><article>the whole story</article><div class=sidebar>more</div></div>", "the whole story"),
+        ("<div class=elementor-widget-container><p>the whole story</div><div class=widget>more</div>", "the whole story"),
+        ("<form action=page.aspx><div class=ad>buy</div><p>the whole story<form>find</form></form>", "the whole story"),
+        ("<p>a story</p><div id=comments><p>much longer words of its readers</div>", "a story"),
+        ("<p>the whole long story of the day</p><div class=related><article>a card</article></div>", "the whole long story of the day"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
 )
