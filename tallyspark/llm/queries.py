@@ -19,10 +19,14 @@ from tallyspark.llm.quality_rules import judge_quality
 from tallyspark.llm.secrets import find_secrets
 from tallyspark.llm.simhash import near_duplicates
 from tallyspark.llm.site_style import extract_main_text
+from tallyspark.llm.token_alignment import Alignment
+from tallyspark.llm.token_counts import count_tokens
 from tallyspark.llm.token_files import read_token_files, write_token_files
 from tallyspark.session import work_folder
 from tallyspark.sources.tables import table_path
 
+#: Tokens that a training example holds; longer documents have to be cut.
+TOKEN_LIMIT = 2048
 #: Trusted texts that the importance model learns from, at most about this many.
 TRUSTED = 20_000
 
@@ -137,3 +141,17 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     found = near_duplicates(_table(spark, sf_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
+    return Alignment(_table(spark, sf_dir, "documents"), tokenizer, tokenizer_file("piece_bpe_32k.model")).documents()
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for one training example."""
+    tokens = count_tokens("text", tokenizer_file("word_bpe_49k.json").decode())
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = _table(spark, sf_dir, "documents").select("doc_id", size.alias("n_bytes"), tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
