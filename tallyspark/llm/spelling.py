@@ -71,31 +71,32 @@ def _starts(texts: DataFrame) -> DataFrame:
 
 def _walk(states: DataFrame, edges: DataFrame) -> DataFrame:
     """States one level deeper; those that reached the end of another word have ``end_n``."""
-    place, size, length = F.col("place"), F.length("label"), F.length("text")
-    part = lambda n: F.substring("text", place + 1, n)
-    edited = F.col("other").isNotNull()
-    met = states.join(edges, (states["node"] == edges["next_node"]) & (~edited | (part(size) == F.col("label"))))
-    end = lambda n: F.substring("text", place + n + 1, length)
-
-    def move(when: Column, taken: Column, other: Column) -> Column:
-        """The state after ``taken`` letters, or null if no edge can go on from there."""
-        at = place + taken
-        letter = F.substring("text", at + 1, F.lit(1))
-        goes_on = F.when(letter == "", other.isNull() | F.col("end_n").isNotNull()).otherwise(F.col("follow").bitwiseAND(_bit(letter)) != 0)
-        # An unedited word can also get a letter more where it doesn't go on itself.
-        goes_on = goes_on | (other.isNull() & (F.col("follow") != 0))
-        return F.when(when & (at <= length) & goes_on, F.struct(at.cast("int").alias("place"), other.alias("other")))
-
-    joined = lambda rest: F.concat(F.substring("text", F.lit(1), place), F.col("label"), rest)
-    moves = F.array(
-        move(part(size) == F.col("label"), size, F.col("other")),
-        # Of two words that differ in one letter, only the smaller one makes the step.
-        move(~edited & (F.col("label") > part(size)) & (F.levenshtein(part(size), "label") == 1), size, joined(end(size))),
-        move(~edited & (F.levenshtein(part(size - 1), "label") == 1), size - 1, joined(end(size - 1))),
-    )
-    met = met.withColumn("move", F.explode(F.array_compact(moves)))
-    done = F.col("move.other").isNotNull() & (F.col("move.place") == length)
-    return met.select(
+    place, step, letter = F.col("place"), F.col("step"), lambda at: F.substring("text", at, F.lit(1))
+    states = states.select(
+        "*", F.substring("text", place + 1, step).alias("part"), (F.length("text") - place).alias("left"),
+        _bit(letter(place + step + 1)).alias("next_bit"), _bit(letter(place + step)).alias("late_bit"),
+    )
+    size, part, left, follow = F.length("label"), F.col("part"), F.col("left"), F.col("follow")
+    ends = F.col("end_n").isNotNull()
+    # Whether an edge can go on, or end, where the word is after the same letters or one fewer.
+    fits = (follow.bitwiseAND(F.col("next_bit")) != 0) | (ends & (left == size))
+    fits_late = (follow.bitwiseAND(F.col("late_bit")) != 0) | (ends & (left == size - 1))
+    same = F.col("label") == part
+    # Of two words that differ in one letter, only the smaller one makes the step.
+    replaces = fits & (F.col("label") > part) & (size == F.length("part")) & (F.levenshtein("label", "part") == 1)
+    inserts = fits_late & (F.levenshtein(F.substring("part", F.lit(1), size - 1), "label") == 1)
+    after = lambda taken: F.concat(F.substring("text", F.lit(1), place), "label", F.substring("text", place + taken + 1, F.length("text")))
+    move = lambda when, taken, other: F.when(when, F.struct((place + taken).alias("place"), other.alias("other")))
+
+    here = states["node"] == edges["next_node"]
+    edited = states.where("other IS NOT NULL").join(edges, here & same & fits).withColumn("move", F.struct((place + size).alias("place"), "other"))
+    # A word without an edit can also get its letter after its own end.
+    deeper = same & (follow != 0)
+    unedited = states.where("other IS NULL").join(edges, here & (deeper | replaces | inserts))
+    moves = move(deeper, size, F.col("other")), move(replaces, size, after(size)), move(inserts, size - 1, after(size - 1))
+    unedited = unedited.withColumn("move", F.explode(F.array_compact(F.array(*moves))))
+    done = F.col("move.other").isNotNull() & (F.col("move.place") == F.length("text"))
+    return edited.unionByName(unedited).select(
         "text", "n", "back", "step", "move.place", F.concat("node", "label").alias("node"), "move.other", F.when(done, F.col("end_n")).alias("end_n")
     )
 
