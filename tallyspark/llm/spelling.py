@@ -7,8 +7,8 @@ word ends makes the two neighbours.
 
 One edit leaves the first or the second half of a word as it is. So there is a second trie of
 the words spelt backwards, and in both a word starts at the node of its unchanged half, where
-few words are left to meet. An edge knows the letters that follow it, which ends most wrong
-paths before they become states.
+few words are left to meet. An edge knows which letters come next and next but one, which
+ends most wrong paths before they become states.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def _bit(letter: Column) -> Column:
 
 
 def _edges(texts: DataFrame) -> DataFrame:
-    """Edges of the tries: ``node, depth, label``, the bits of the letters that follow, and ``end_n``.
+    """Edges of the tries: ``node, depth, label``, the bits of the next two letters, and ``end_n``.
 
     ``end_n`` is the count of the word that ends there, if any. Edges above the first node
     where a word may start aren't needed.
@@ -49,10 +49,10 @@ def _edges(texts: DataFrame) -> DataFrame:
     levels = F.sequence(F.floor(half / F.col("step")).cast("int"), (F.ceil(F.length("text") / F.col("step")) - 1).cast("int"))
     texts = texts.withColumn("step", _step(F.length("text"))).withColumn("depth", F.explode(levels))
     start = F.col("depth") * F.col("step")
-    after = F.substring("text", start + F.col("step") + 1, F.lit(1))
+    after, second = (F.substring("text", start + F.col("step") + i, F.lit(1)) for i in (1, 2))
     return (
         texts.groupBy("depth", _node(F.substring("text", F.lit(1), start)).alias("node"), F.substring("text", start + 1, F.col("step")).alias("label"))
-        .agg(F.bit_or(_bit(after)).alias("follow"), F.max(F.when(after == "", F.col("n"))).alias("end_n"))
+        .agg(F.bit_or(_bit(after)).alias("follow"), F.bit_or(_bit(second)).alias("second"), F.max(F.when(after == "", F.col("n"))).alias("end_n"))
     )
 
 
@@ -63,28 +63,30 @@ def _starts(texts: DataFrame) -> DataFrame:
     steps = F.array_distinct(F.array(_step(length), _step(length + 1)))
     texts = texts.withColumn("step", F.explode(steps)).withColumn("depth", F.floor(half / F.col("step")).cast("int"))
     place = (F.col("depth") * F.col("step")).cast("int")
-    return texts.select(
-        "depth", "text", "n", "back", "step", place.alias("place"), _node(F.substring("text", F.lit(1), place)).alias("node"),
-        F.lit(None).cast("string").alias("other"),
-    )
+    return texts.select("depth", "text", "n", "back", "step", place.alias("place"), F.lit(None).cast("string").alias("other"))
+
 
+def _walk(states: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
+    """States one level below ``depth``; those that reached the end of another word have ``end_n``.
 
-def _walk(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """States one level deeper; those that reached the end of another word have ``end_n``."""
+    A state that has made its edit knows the ``other`` word as far as it got, with the rest of
+    its own word behind.
+    """
     place, step, letter = F.col("place"), F.col("step"), lambda at: F.substring("text", at, F.lit(1))
     states = states.select(
-        "*", F.substring("text", place + 1, step).alias("part"), (F.length("text") - place).alias("left"),
-        _bit(letter(place + step + 1)).alias("next_bit"), _bit(letter(place + step)).alias("late_bit"),
+        "*", _node(F.substring(F.coalesce("other", "text"), F.lit(1), depth * step)).alias("node"), F.substring("text", place + 1, step).alias("part"), (F.length("text") - place).alias("left"),
+        *(_bit(letter(place + step + i)).alias(f"bit{i}") for i in range(3)),
     )
     size, part, left, follow = F.length("label"), F.col("part"), F.col("left"), F.col("follow")
     ends = F.col("end_n").isNotNull()
     # Whether an edge can go on, or end, where the word is after the same letters or one fewer.
-    fits = (follow.bitwiseAND(F.col("next_bit")) != 0) | (ends & (left == size))
-    fits_late = (follow.bitwiseAND(F.col("late_bit")) != 0) | (ends & (left == size - 1))
+    leads = lambda i, j: (follow.bitwiseAND(F.col(i)) != 0) & ((F.col(j) == 0) | (F.col("second").bitwiseAND(F.col(j)) != 0))
+    fits = leads("bit1", "bit2") | (ends & (left == size))
+    fits_late = leads("bit0", "bit1") | (ends & (left == size - 1))
     same = F.col("label") == part
     # Of two words that differ in one letter, only the smaller one makes the step.
-    replaces = fits & (F.col("label") > part) & (size == F.length("part")) & (F.levenshtein("label", "part") == 1)
-    inserts = fits_late & (F.levenshtein(F.substring("part", F.lit(1), size - 1), "label") == 1)
+    replaces = fits & (F.col("label") > part) & (size == F.length("part")) & ((size == 1) | (F.levenshtein("label", "part") == 1))
+    inserts = fits_late & ((size == 1) | (F.levenshtein(F.substring("part", F.lit(1), size - 1), "label") == 1))
     after = lambda taken: F.concat(F.substring("text", F.lit(1), place), "label", F.substring("text", place + taken + 1, F.length("text")))
     move = lambda when, taken, other: F.when(when, F.struct((place + taken).alias("place"), other.alias("other")))
 
@@ -97,7 +99,7 @@ def _walk(states: DataFrame, edges: DataFrame) -> DataFrame:
     unedited = unedited.withColumn("move", F.explode(F.array_compact(F.array(*moves))))
     done = F.col("move.other").isNotNull() & (F.col("move.place") == F.length("text"))
     return edited.unionByName(unedited).select(
-        "text", "n", "back", "step", "move.place", F.concat("node", "label").alias("node"), "move.other", F.when(done, F.col("end_n")).alias("end_n")
+        "text", "n", "back", "step", "move.place", "move.other", F.when(done, F.col("end_n")).alias("end_n")
     )
 
 
@@ -118,8 +120,8 @@ def neighbours(words: DataFrame) -> DataFrame:
         states = starts.where(F.col("depth") == depth).drop("depth")
         if walked:
             states = states.unionByName(walked[-1].where("end_n IS NULL").drop("end_n"))
-        level = edges.where(F.col("depth") == depth).select(F.col("node").alias("next_node"), "label", "follow", "end_n")
-        walked.append(stored(_walk(states, level), "trie-states"))
+        level = edges.where(F.col("depth") == depth).select(F.col("node").alias("next_node"), "label", "follow", "second", "end_n")
+        walked.append(stored(_walk(states, level, depth), "trie-states"))
     met = reduce(DataFrame.unionByName, walked).where("end_n IS NOT NULL")
     whole = lambda c: F.when(F.col("back"), F.reverse(c)).otherwise(F.col(c))
     found = met.select(whole("text").alias("word"), "n", whole("other").alias("other"), F.col("end_n").alias("other_n")).distinct()
