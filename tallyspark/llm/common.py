@@ -36,3 +36,10 @@ def worker_state(key: Any, build: Callable[[], Any]) -> Any:
     if key not in kept:
         kept[key] = build()
     return kept[key]
+
+
+def drop_worker_state(kind: str) -> None:
+    """Let go of the objects in this worker process whose keys begin with ``kind``."""
+    kept = vars(sys).get("_tallyspark_worker_state", {})
+    for key in [k for k in kept if k[0] == kind]:
+        del kept[key]

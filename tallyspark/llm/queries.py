@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import arrow_udf
 
 from tallyspark.llm.importance import resample
 from tallyspark.llm.language import fit_languages
@@ -88,25 +85,12 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("row.doc_id", *[f"measures.{m}" for m in measures], "base_failed", "kept", "quality")
 
 
-def _ids_crc32(ids: Column | str) -> Column:
-    import zlib
-
-    import numpy as np
-
-    def digest(lists: pa.Array) -> pa.Array:
-        flat, ends = np.asarray(lists.flatten()).astype("<u4"), np.cumsum([0, *map(int, lists.value_lengths().to_pylist())])
-        return pa.array([zlib.crc32(flat[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
-
-    return arrow_udf(digest, T.LongType())(ids)
-
-
 def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as packed token ids, read the files back and describe each document."""
     tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
     folder = work_folder(spark, "token-files", fresh=True)
     files = write_token_files(_table(spark, sf_dir, "documents"), folder, tokenizer, vocabulary=50_257)
-    docs = read_token_files(files, folder)
-    return docs.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _ids_crc32("ids").alias("ids_crc32"))
+    return read_token_files(files, folder, with_ids=False)
 
 
 def document_importance(spark: SparkSession, sf_dir: str) -> DataFrame:

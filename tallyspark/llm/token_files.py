@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import stored, worker_state
+from tallyspark.llm.common import drop_worker_state, stored, worker_state
 
 MAGIC = b"PKIDS001"
 BLOCK = 4096
@@ -233,10 +233,12 @@ def write_token_files(
     return stored(ordered.mapInArrow(write, "part int, number int, name string, n_ids long"), "token-file-list")
 
 
-def read_token_files(files: DataFrame, folder: str) -> DataFrame:
+def read_token_files(files: DataFrame, folder: str, with_ids: bool = True) -> DataFrame:
     """Every document of the files that ``write_token_files`` listed, from the files alone.
 
-    Returns ``doc_id, start, ids``; ``start`` counts the ids of all documents before it.
+    Returns ``doc_id, start, n_tokens, ids_crc32`` and, if wanted, ``ids``. ``start`` counts the
+    ids of all documents before it; the checksum is that of the ids as little-endian unsigned
+    32-bit integers.
     """
     spark = files.sparkSession
     before, parts = 0, []
@@ -244,28 +246,35 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
         parts.append((part, before))
         before += size
     if not parts:
-        return spark.createDataFrame([], "doc_id long, start long, ids array<int>")
+        return spark.createDataFrame([], f"doc_id long, start long, n_tokens long, ids_crc32 long{', ids array<int>' if with_ids else ''}")
     parts = spark.createDataFrame(parts, "part int, part_start long")
     earlier = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.withColumn("before", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0))).join(parts, "part")
     starts = stored(starts.select("name", (F.col("part_start") + F.col("before")).alias("file_start")), "token-file-starts")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_worker_state("encoder")  # the words of the writing tasks aren't needed any more
         for batch in batches:
             for i in range(len(batch)):
                 file = TokenFile(batch.column(1)[i].as_buffer())
                 for at in range(0, file.n_docs, 1024):
                     end = min(file.n_docs, at + 1024)
-                    first = file.starts[at]
-                    ids = file.ids(first, file.starts[end])
-                    lists = pa.ListArray.from_arrays((file.starts[at : end + 1] - first).astype(np.int32), pa.array(ids.view(np.int32)))
-                    names = pa.array([batch.column(0)[i].as_py()] * (end - at), pa.string())
-                    yield pa.RecordBatch.from_arrays(
-                        [names, pa.array(file.doc_ids[at:end], pa.int64()), pa.array(file.starts[at:end]), lists],
-                        names=["name", "doc_id", "start", "ids"],
-                    )
+                    bounds = file.starts[at : end + 1] - file.starts[at]
+                    ids = file.ids(file.starts[at], file.starts[end])
+                    data, places = memoryview(ids.astype("<u4", copy=False)).cast("B"), (4 * bounds).tolist()
+                    columns = {
+                        "name": pa.array([batch.column(0)[i].as_py()] * (end - at), pa.string()),
+                        "doc_id": pa.array(file.doc_ids[at:end], pa.int64()),
+                        "start": pa.array(file.starts[at:end]),
+                        "n_tokens": pa.array(np.diff(bounds)),
+                        "ids_crc32": pa.array([zlib.crc32(data[a:b]) for a, b in zip(places[:-1], places[1:], strict=True)], pa.int64()),
+                    }
+                    if with_ids:
+                        columns["ids"] = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids.view(np.int32)))
+                    yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     found = spark.read.format("binaryFile").option("pathGlobFilter", "part-*.ids").load(folder)
     found = found.select(F.element_at(F.split("path", "/"), -1).alias("name"), "content")
-    docs = found.mapInArrow(read, "name string, doc_id long, start long, ids array<int>")
-    return docs.join(starts, "name").select("doc_id", (F.col("file_start") + F.col("start")).alias("start"), "ids")
+    kept = "n_tokens long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
+    docs = found.mapInArrow(read, f"name string, doc_id long, start long, {kept}").join(starts, "name")
+    return docs.select("doc_id", (F.col("file_start") + F.col("start")).alias("start"), *(c.split()[0] for c in kept.split(", ")))
