@@ -81,6 +81,8 @@ CHECKOUT_BILLS = _struct(
 
 IMAGE_FILES = _struct(("path", S), ("split", S), ("class_name", S), ("content", T.BinaryType()))
 
+STORE_DATABASES = _struct(("file_name", S), ("content", T.BinaryType()))
+
 IMAGE_FEATURES = _struct(
     ("feature_id", L),
     ("path", S),

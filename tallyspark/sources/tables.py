@@ -72,6 +72,9 @@ class Warehouse:
     def image_files(self) -> DataFrame:
         return read_declared(self.spark, self.path("image_files"), schemas.IMAGE_FILES)
 
+    def store_databases(self) -> DataFrame:
+        return read_declared(self.spark, self.path("store_databases"), schemas.STORE_DATABASES)
+
     def image_features(self) -> DataFrame:
         return read_declared(self.spark, self.path("image_features"), schemas.IMAGE_FEATURES)
 
