@@ -135,13 +135,14 @@ def rule_votes(measured: str) -> Column:
     return F.concat(*votes, F.when(clean, "g").otherwise("-"), F.when(sentences, "g").otherwise("-"))
 
 
-def fit_votes(patterns: Iterable[tuple[str, int]], rounds: int = 200) -> dict[str, float]:
+def fit_votes(patterns: Iterable[tuple[str, int]], settled: float = 1e-10) -> dict[str, float]:
     """Probability that a text is good for each pattern of votes, given the patterns' counts.
 
     A rule that abstains says nothing; one that votes is right with an accuracy of its own.
     Each round takes the accuracies from the texts' probabilities and these from the
     accuracies. Rules start as right nine times in ten, which also counts as ten votes, and
-    none gets worse than chance. Neither class is favoured: a text without any vote has
+    none gets worse than chance. Rounds go on until no probability moves by more than
+    ``settled``. Neither class is favoured: a text without any vote has
     probability 0.5.
     """
     patterns = list(patterns)
@@ -149,14 +150,11 @@ def fit_votes(patterns: Iterable[tuple[str, int]], rounds: int = 200) -> dict[st
         return {}
     votes = np.array([["b-g".index(v) - 1 for v in p] for p, _ in patterns])
     counts = np.array([n for _, n in patterns], float)
-    accuracy, good = np.full(votes.shape[1], 0.9), np.zeros(len(patterns))
-    for _ in range(rounds):
-        now = 1 / (1 + np.exp(-votes @ np.log(accuracy / (1 - accuracy))))
+    accuracy, good, now = np.full(votes.shape[1], 0.9), np.full(len(patterns), np.inf), np.zeros(len(patterns))
+    while np.abs(now - good).max() > settled:
+        good, now = now, 1 / (1 + np.exp(-votes @ np.log(accuracy / (1 - accuracy))))
         right = np.where(votes > 0, now[:, None], 1 - now[:, None]) * (votes != 0)
         accuracy = np.maximum(0.5, (counts @ right + 9) / (counts @ (votes != 0) + 10))
-        if np.abs(now - good).max() < 1e-9:
-            break
-        good = now
     return {p: float(g) for (p, _), g in zip(patterns, now, strict=True)}
 
 

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm import quality_rules as rules
@@ -80,10 +81,28 @@ def test_odd_rows(spark):
     assert rules.judge_quality(spark.createDataFrame([], "text string")).collect() == []
 
 
-def test_a_rule_that_others_contradict_counts_less():
+def slow_votes(patterns, rounds=60_000):
+    """The estimate one text pattern and one rule at a time, for far more rounds than it needs."""
+    accuracy = [0.9] * 3
+    for _ in range(rounds):
+        good = {}
+        for pattern in patterns:
+            odds = 1.0
+            for a, vote in zip(accuracy, pattern, strict=True):
+                odds *= {"g": a / (1 - a), "b": (1 - a) / a, "-": 1}[vote]
+            good[pattern] = odds / (1 + odds)
+        for i in range(3):
+            votes = [(n, good[p] if p[i] == "g" else 1 - good[p]) for p, n in patterns.items() if p[i] != "-"]
+            accuracy[i] = max(0.5, (sum(n * right for n, right in votes) + 9) / (sum(n for n, _ in votes) + 10))
+    return good
+
+
+def test_a_rule_that_others_contradict_adds_nothing():
     patterns = {"--g": 7000, "---": 500, "b--": 900, "bb-": 300, "-b-": 100, "-bg": 600}
     found = rules.fit_votes(sorted(patterns.items()))
+    assert found == pytest.approx(slow_votes(patterns), abs=1e-6)
     assert found["--g"] > 0.8 and found["---"] == 0.5
-    assert found["b--"] < 0.1 and found["bb-"] < 0.05
-    assert found["-bg"] > 0.5
+    # The second rule is outvoted 600 to 400, so its vote changes no probability.
+    assert found["bb-"] == pytest.approx(found["b--"], abs=1e-6) and found["-b-"] == pytest.approx(0.5, abs=1e-6)
+    assert found["b--"] == pytest.approx(0.1, abs=1e-3) and found["-bg"] == pytest.approx(found["--g"], abs=1e-6)
     assert rules.fit_votes([]) == {}
