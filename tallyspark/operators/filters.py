@@ -19,9 +19,9 @@ def filter_positive(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(all_positive(cols))
 
 
-def filter_day_prefix(df: DataFrame, col: str, yyyymmdd: str) -> DataFrame:
-    """Keep rows whose text starts with the run day; ``startswith`` reaches the Parquet scan."""
-    return df.where(F.col(col).startswith(yyyymmdd))
+def filter_day_prefix(df: DataFrame, col: str, *yyyymmdd: str) -> DataFrame:
+    """Keep rows whose text starts with one of the run days; ``startswith`` reaches the Parquet scan."""
+    return df.where(reduce(lambda a, b: a | b, [F.col(col).startswith(d) for d in yyyymmdd]))
 
 
 def filter_castable(df: DataFrame, col: str, parse) -> DataFrame:

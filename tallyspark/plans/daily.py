@@ -55,9 +55,9 @@ def daily_category_totals(usage: DataFrame) -> DataFrame:
     )
 
 
-def usage_for_day(usage: DataFrame, day: str) -> DataFrame:
-    """Rows of one usage day; the equality reaches the Parquet scan or prunes partitions."""
-    return usage.where(F.col("partition_date") == F.lit(parse_run_day(day)))
+def usage_for_day(usage: DataFrame, *day: str) -> DataFrame:
+    """Rows of one usage day, or of several; the filter reaches the Parquet scan or prunes partitions."""
+    return usage.where(F.col("partition_date").isin([parse_run_day(d) for d in day]))
 
 
 def usage_valid_days(usage: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def read_daily_output(spark: SparkSession, output: str, day: str | None = None)
 def run_daily_job(spark: SparkSession, usage: DataFrame, day: str, output: str) -> DataFrame:
     """Compute one day, replace that day's partition of ``output`` and return it read back."""
     day = parse_run_day(day)
-    write_day_partitions(daily_category_totals(usage_for_day(usage, day)), output, one_day=day)
+    write_day_partitions(daily_category_totals(usage_for_day(usage, day)), output, days=[day])
     return read_daily_output(spark, output, day)
 
 

@@ -18,7 +18,7 @@ from tallyspark.functions.parsing import INTEGER_TEXT, NUMBER_TEXT
 from tallyspark.operators.reshape import rename_upload_column
 from tallyspark.session import work_folder
 from tallyspark.sources.sinks import write_day_partitions, write_table
-from tallyspark.sources.tables import Warehouse
+from tallyspark.sources.tables import Warehouse, read_sessions, table_path
 
 QUARANTINE_COLUMNS = ("source", "location_id", "sales_date", "running_no", "product_code", "amount", "reason")
 
@@ -100,10 +100,10 @@ def ingest_app_sessions(spark: SparkSession, root: str, output: str | None = Non
 
     Sessions without a real start day go to ``<output>/quarantine`` with all their columns,
     in a partition for each load.
-    Returns the curated table read back.
+    Returns the curated table read back. A feed without ``ul_kbyte`` is rejected.
     """
     output = output or work_folder(spark, "ingest_app_sessions", fresh=True)
-    curated, rejected = split_sessions(Warehouse(spark, root).sessions())
+    curated, rejected = split_sessions(read_sessions(spark, table_path(root, "app_sessions"), raw_feed=True))
     write_day_partitions(curated, f"{output}/curated")
     write_load(rejected, f"{output}/quarantine", load or new_load())
     return spark.read.schema(schemas.CURATED_SESSIONS).parquet(f"{output}/curated").select(*schemas.CURATED_SESSIONS.fieldNames())

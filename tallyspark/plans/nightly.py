@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions import parse_compact_day, parse_run_day
 from tallyspark.operators.filters import all_positive
 from tallyspark.operators.reshape import rename_upload_column
-from tallyspark.plans.daily import DAILY_MEASURES, read_daily_output, run_daily_job
+from tallyspark.plans.daily import DAILY_MEASURES, daily_category_totals, read_daily_output, usage_for_day
 from tallyspark.plans.timeband import attach_daily_totals, band_totals, iso_day, read_timeband_output, sessions_for_day
 from tallyspark.plans.usage_reports import late_days, with_reject_reason
 from tallyspark.session import work_folder
@@ -26,7 +26,8 @@ def nightly_usage_run(spark: SparkSession, root: str, day: str, since: str, outp
     """Run both usage jobs for ``day`` (``yyyyMMdd``) and the days that are late since the last run.
 
     Each day's partition is replaced in ``<output>/app_category_daily`` and then, from its
-    new rows, in ``<output>/app_category_timeband``. Returns the run report: rows read,
+    new rows, in ``<output>/app_category_timeband``. All days run together, so the inputs are
+    read equally often for one late day and for thirty. Returns the run report: rows read,
     dropped and written for each day and table.
     """
     day = parse_run_day(parse_compact_day(day))
@@ -35,12 +36,12 @@ def nightly_usage_run(spark: SparkSession, root: str, day: str, since: str, outp
     output = output or work_folder(spark, "nightly_usage_run", fresh=True)
     daily_table, band_table = f"{output}/app_category_daily", f"{output}/app_category_timeband"
     days = days_to_run(sessions, day, since)
-    for d in days:
-        totals = run_daily_job(spark, usage, d, daily_table)
-        bands = band_totals(sessions_for_day(sessions, d.replace("-", "")), master)
-        write_day_partitions(attach_daily_totals(bands, totals), band_table, one_day=d)
-
     date = F.col("event_partition_date")
+    write_day_partitions(daily_category_totals(usage_for_day(usage, *days)), daily_table, days=days)
+    totals = read_daily_output(spark, daily_table).where(date.isin(days))
+    bands = band_totals(sessions_for_day(sessions, *[d.replace("-", "") for d in days]), master)
+    write_day_partitions(attach_daily_totals(bands, totals), band_table, days=days)
+
     used = usage.withColumnRenamed("partition_date", "event_partition_date")
     started = rename_upload_column(sessions).withColumn("event_partition_date", iso_day(F.col("starttime")))
     kept = F.coalesce(all_positive(list(DAILY_MEASURES.values())), F.lit(False))

@@ -26,9 +26,9 @@ def start_second(starttime):
 def online_periods(sessions: DataFrame, idle_seconds: int = 1800) -> DataFrame:
     """Continuous online periods of each number: starts at most ``idle_seconds`` apart.
 
-    Starts within one stretch of ``idle_seconds`` always belong together, so sessions are
-    first summed per number, stretch and application. Only these sums are put in order,
-    however many sessions a shared number has.
+    Starts within one stretch of ``idle_seconds`` always belong together. So only the first
+    and last start of each stretch are put in order, however many sessions and applications
+    a shared number has; what happened in a stretch is summed apart and meets its period after.
     """
     kept = filter_positive(rename_upload_column(sessions), SESSION_MEASURES).select(
         F.col("msisdn").alias("mobile_no"),
@@ -37,20 +37,19 @@ def online_periods(sessions: DataFrame, idle_seconds: int = 1800) -> DataFrame:
         volume_bytes(F.col("dw_byte"), F.col("ul_byte")).alias("volume"),
     )
     stretch = F.expr(f"start div {max(idle_seconds, 1)}")
-    sums = (
-        kept.where("mobile_no IS NOT NULL AND start IS NOT NULL")
-        .groupBy("mobile_no", stretch.alias("stretch"), "application")
-        .agg(F.min("start").alias("first"), F.max("start").alias("last"), F.count("*").alias("n"), F.sum("volume").alias("volume"))
+    timed = kept.where("mobile_no IS NOT NULL AND start IS NOT NULL").withColumn("stretch", stretch)
+    sums = timed.groupBy("mobile_no", "stretch", "application").agg(
+        F.max("start").alias("last"), F.count("*").alias("n"), F.sum("volume").alias("volume")
     )
     in_order = Window.partitionBy("mobile_no").orderBy("stretch")
-    first = F.min("first").over(in_order.rangeBetween(0, 0))
-    before = F.max("last").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
-    begins = F.when(F.col("before").isNull() | (F.col("begin") - F.col("before") > idle_seconds), F.col("begin"))
-    periods = (
-        sums.withColumns({"begin": first, "before": before})
-        .withColumn("begin", begins)
-        .withColumn("begin", F.max("begin").over(in_order.rangeBetween(Window.unboundedPreceding, 0)))
+    begins = F.when(F.col("before").isNull() | (F.col("first") - F.col("before") > idle_seconds), F.col("first"))
+    stretches = (
+        timed.groupBy("mobile_no", "stretch")
+        .agg(F.min("start").alias("first"), F.max("start").alias("last"))
+        .withColumn("before", F.lag("last").over(in_order))
+        .select("mobile_no", "stretch", F.max(begins).over(in_order).alias("begin"))
     )
+    periods = sums.join(stretches, ["mobile_no", "stretch"])
     at = lambda c: F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {c})")
     return (
         periods.groupBy("mobile_no", "begin")

@@ -36,9 +36,9 @@ def label_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def sessions_for_day(sessions: DataFrame, yyyymmdd: str) -> DataFrame:
-    """Sessions whose start time begins with the run day."""
-    return filter_day_prefix(sessions, "starttime", parse_compact_day(yyyymmdd))
+def sessions_for_day(sessions: DataFrame, *yyyymmdd: str) -> DataFrame:
+    """Sessions whose start time begins with the run day, or with one of several."""
+    return filter_day_prefix(sessions, "starttime", *[parse_compact_day(d) for d in yyyymmdd])
 
 
 def sessions_valid_days(sessions: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def run_timeband_job(spark: SparkSession, sessions: DataFrame, master: DataFrame
     """Compute one day, replace that day's partition of ``output`` and return it read back."""
     day = parse_compact_day(yyyymmdd)
     iso = datetime.datetime.strptime(day, "%Y%m%d").date().isoformat()
-    write_day_partitions(timeband_for_day(sessions, master, usage, day, match_level), output, one_day=iso)
+    write_day_partitions(timeband_for_day(sessions, master, usage, day, match_level), output, days=[iso])
     return read_timeband_output(spark, output, day)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ def write_day_partitions(
     path: str,
     day_col: str = "event_partition_date",
     max_files_per_day: int = MAX_FILES_PER_DAY,
-    one_day: str | None = None,
+    days: Sequence[str] | None = None,
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``day_col``, replacing only the days it holds.
 
@@ -28,26 +30,27 @@ def write_day_partitions(
     Dynamic partition overwrite stages the new files and swaps in whole day folders at job
     commit: days not in ``df`` are untouched, and a stopped run leaves nothing visible.
 
-    ``one_day`` names the single day ``df`` holds, when the caller knows it. The rows are then
-    hashed on the bucket alone, which bounds the files the same way without the sampling
-    pass that range partitioning needs; and since a dynamic overwrite cannot replace a day
-    with nothing, a run that turns out to have no rows (counted while writing) replaces
-    that day's folder with an empty one, so stale rows of an earlier run do not survive.
+    ``days`` names all days that ``df`` can hold, when the caller knows them. The rows are then
+    hashed on day and bucket, which bounds the files the same way without the sampling pass
+    that range partitioning needs; and since a dynamic overwrite cannot replace a day with
+    nothing, the days that turn out to have no rows (counted while writing) get an empty
+    folder in place of their old one, so stale rows of an earlier run do not survive.
     """
     others = [c for c in df.columns if c != day_col]
     bucket = F.pmod(F.xxhash64(*others), F.lit(max_files_per_day))
     written = Observation("written")
-    spread = df.repartition(bucket) if one_day else df.repartitionByRange(F.col(day_col), bucket)
+    spread = df.repartition(F.col(day_col), bucket) if days else df.repartitionByRange(F.col(day_col), bucket)
     (
-        spread.observe(written, F.count(F.lit(1)).alias("rows"))
+        spread.observe(written, F.count(F.lit(1)).alias("rows"), *[F.count(F.when(F.col(day_col) == d, 1)).alias(d) for d in days or ()])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)
     )
-    if one_day is not None and written.get["rows"] == 0:
-        empty = df.sparkSession.createDataFrame([], df.drop(day_col).schema)
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day_col}={one_day}")
+    for day in days or ():
+        if written.get[day] == 0:
+            empty = df.sparkSession.createDataFrame([], df.drop(day_col).schema)
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day_col}={day}")
 
 
 def write_table(df: DataFrame, path: str) -> None:

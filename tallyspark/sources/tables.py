@@ -27,16 +27,16 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return conform(spark.read.parquet(path), schema, path)
 
 
-def read_sessions(spark: SparkSession, path: str) -> DataFrame:
+def read_sessions(spark: SparkSession, path: str, raw_feed: bool = False) -> DataFrame:
     """Raw sessions with the upload counter under its landed name ``ul_kbyte``.
 
     A feed that already calls it ``ul_byte`` is accepted; one with both names is ambiguous
-    and rejected.
+    and rejected. With ``raw_feed``, only ``ul_kbyte`` is accepted.
     """
     raw = spark.read.parquet(path)
     if "ul_kbyte" in raw.columns and "ul_byte" in raw.columns:
         raise ValueError(f"{path} holds both ul_kbyte and ul_byte")
-    if "ul_byte" in raw.columns:
+    if "ul_byte" in raw.columns and not raw_feed:
         raw = raw.withColumnRenamed("ul_byte", "ul_kbyte")
     return conform(raw, schemas.APP_SESSIONS, path)
 

@@ -55,6 +55,14 @@ def test_both_upload_columns_are_rejected(spark):
         read_sessions(spark, folder)
 
 
+def test_a_landed_feed_needs_its_own_upload_column(spark, tmp_path):
+    named = [f.name if f.name != "ul_kbyte" else "ul_byte" for f in schemas.APP_SESSIONS]
+    spark.createDataFrame([], schemas.APP_SESSIONS).toDF(*named).write.parquet(f"{tmp_path}/app_sessions.parquet")
+    with pytest.raises(ValueError, match="lacks required columns"):
+        ingest.ingest_app_sessions(spark, str(tmp_path), f"{tmp_path}/out")
+    assert Warehouse(spark, str(tmp_path)).sessions().count() == 0
+
+
 def test_two_loads_keep_all_rows(spark):
     output = tempfile.mkdtemp(prefix="ingest-test-")
     for load, days in (("a", ["2024-01-15", "bad"]), ("b", ["2024-01-16", None, "2024-02-30"]), ("b", ["2024-01-16", None, "2024-02-30"])):

@@ -31,6 +31,14 @@ def test_days_equal_single_runs_and_others_stay(spark, sf0001, tmp_path):
         assert r.output_rows == alone.count()
 
 
+def test_inputs_are_read_equally_often_for_any_number_of_days(spark, sf0001, tmp_path, monkeypatch):
+    writes = []
+    real = nightly.write_day_partitions
+    monkeypatch.setattr(nightly, "write_day_partitions", lambda df, path, **o: (writes.append(o["days"]), real(df, path, **o)))
+    nightly.nightly_usage_run(spark, sf0001, "20260331", "2026-03-20 00:00:00", str(tmp_path))
+    assert len(writes) == 2 and len(writes[0]) > 2
+
+
 def test_a_day_without_rows_is_reported_and_emptied(spark, sf0001, tmp_path):
     report = nightly.nightly_usage_run(spark, sf0001, "20270101", "2027-01-01 00:00:00", str(tmp_path))
     assert report.agg(F.count("*"), F.sum("input_rows"), F.sum("dropped_rows"), F.sum("output_rows")).first() == (2, 0, 0, 0)

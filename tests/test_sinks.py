@@ -31,9 +31,9 @@ def test_files_per_day_are_capped(spark):
     df = spark.range(0, 5000).select(
         F.col("id").cast("string").alias("k"), F.col("id").alias("v"), F.lit("2024-01-15").alias("event_partition_date")
     ).repartition(16)
-    for one_day in (None, "2024-01-15"):
+    for days in (None, ["2024-01-15"]):
         out = _folder()
-        write_day_partitions(df, out, max_files_per_day=3, one_day=one_day)
+        write_day_partitions(df, out, max_files_per_day=3, days=days)
         files = glob.glob(os.path.join(out, "event_partition_date=2024-01-15", "*.parquet"))
         assert 1 <= len(files) <= 3
         assert spark.read.parquet(out).count() == 5000
@@ -50,6 +50,6 @@ def test_day_text_survives_the_round_trip(spark):
 def test_empty_rerun_clears_its_day(spark):
     out = _folder()
     write_day_partitions(_rows(spark, "2024-01-15", 5, 1).unionByName(_rows(spark, "2024-01-16", 3, 1)), out)
-    write_day_partitions(_rows(spark, "2024-01-15", 0, 1), out, one_day="2024-01-15")
+    write_day_partitions(_rows(spark, "2024-01-15", 0, 1), out, days=["2024-01-15"])
     back = spark.read.schema("k string, v bigint, event_partition_date string").parquet(out)
     assert {r[0]: r[1] for r in back.groupBy("event_partition_date").count().collect()} == {"2024-01-16": 3}
