@@ -3,10 +3,11 @@
 The pages of a host are merged into one tree, whose nodes are elements with the same path of
 tags, classes and places among their siblings. A node's importance is the entropy of its
 presentation (the sequence of its children) together with its content, from 0 if they are the
-same on every page to 1 if they are different on each. Branches of low importance are removed
-from every page. What pages mark as furniture themselves (navigation, adverts, comments and
-so on) has no importance, however much it varies, and an article element outweighs what is
-around it.
+same on every page to 1 if they are different on each. From a node of low importance, a page
+loses what other pages say there too, and keeps what only it says.
+
+Copies of a page aren't further evidence. What pages mark as furniture themselves (navigation,
+adverts, comments and so on) has no importance, however much it varies.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from tallyspark.llm.common import stored
@@ -44,6 +44,8 @@ FURNITURE_WORDS = frozenset(
 )
 COMMENT_WORDS = frozenset(("comment", "comments", "disqus"))
 MAIN = frozenset(("article", "main"))
+#: Elements that hold an article's own text. Siblings of a kind are one node of the style tree, and names don't make them furniture.
+TEXTUAL = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd tr td th".split())
 #: Elements whose start ends an open element of the same kind, up to one of the others.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -61,23 +63,48 @@ CUT_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 
 @dataclass(slots=True)
 class Node:
-    """An element: its name, its place in the site's tree, and its children and texts in order."""
+    """An element: its name, its place in the site's tree, the number of the one around it, and the text it holds."""
 
     tag: str
     style: str
     path: int
-    furniture: bool
+    above: int
+    furniture: bool = False
     doubtful: bool = False
     comments: bool = False
-    items: list = field(default_factory=list)
+    own: int = 0
+    size: int = 0
+    article: int = 0
     seen: dict = field(default_factory=dict)
 
 
-class _Tree(HTMLParser):
+@dataclass(slots=True)
+class Branch:
+    """A node's part of one page: a hash of layout and content, its own characters, and its blocks."""
+
+    path: int
+    value: int
+    own: int
+    first: int
+    last: int
+
+
+@dataclass(slots=True)
+class Page:
+    """Blocks of text outside furniture, and the branches that hold them."""
+
+    blocks: list[str]
+    branches: list[Branch]
+
+
+class _Reader(HTMLParser):
+    """Lists the elements of a page and, in order, their starts (n), ends (~n) and texts."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("", "", 0, False)
-        self.open = [self.root]
+        self.nodes = [Node("", "", 0, 0)]
+        self.open = [0]
+        self.events: list[int | str] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in CLOSES:
@@ -87,126 +114,137 @@ class _Tree(HTMLParser):
         values = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
         names = f"{values.get('class', '')} {values.get('id', '')}".split()
         style = ".".join([tag, *sorted(n for n in names if not any(c.isdigit() for c in n))])
-        above = self.open[-1]
-        place = above.seen[style] = above.seen.get(style, 0) + 1
+        above = self.nodes[self.open[-1]]
+        place = above.seen[style] = 0 if tag in TEXTUAL else above.seen.get(style, 0) + 1
         words = {w.lower() for n in names for w in NAME_PARTS.findall(n)} if names else ()
         furniture = (
             tag in FURNITURE
             or "hidden" in values
             or values.get("role", "").lower() in FURNITURE_ROLES
             or (tag in MAIN and not {"comment", "comments", "related", "promo"}.isdisjoint(words))
-            or (tag == "header" and not any(n.tag in MAIN for n in self.open))
+            or (tag == "header" and not any(self.nodes[n].tag in MAIN for n in self.open))
         )
-        named = bool(words and tag not in ("html", "body", *MAIN) and not FURNITURE_WORDS.isdisjoint(words))
+        named = bool(words and tag not in ("html", "body", *MAIN, *TEXTUAL) and not FURNITURE_WORDS.isdisjoint(words))
         doubtful = not furniture and (named or tag == "form")
         path = xxhash.xxh3_64_intdigest(f"{above.path} {style} {place}") >> 1
-        node = Node(tag, style, path, furniture or doubtful, doubtful, doubtful and not COMMENT_WORDS.isdisjoint(words))
-        above.items.append(node)
-        if tag not in VOID and len(self.open) < 200:
-            self.open.append(node)
+        comments = doubtful and not COMMENT_WORDS.isdisjoint(words)
+        self.open.append(len(self.nodes))
+        self.events.append(len(self.nodes))
+        self.nodes.append(Node(tag, style, path, self.open[-2], furniture or doubtful, doubtful, comments))
+        if tag in VOID:
+            self._end(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
+            found = self.nodes[self.open[i]].tag
+            if found == tag:
+                self._end(i)
                 break
-            if tag in INLINE and self.open[i].tag not in INLINE:
+            if tag in INLINE and found not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].items.append(data)
+        self.nodes[self.open[-1]].own += 0 if data.isspace() else len(data)
+        self.events.append(data)
 
     def _close(self, tags: set, within: set) -> None:
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
+            found = self.nodes[self.open[i]].tag
+            if found in tags:
+                self._end(i)
                 break
-            if self.open[i].tag in within:
+            if found in within:
                 break
 
+    def _end(self, first: int) -> None:
+        self.events += [~n for n in reversed(self.open[first:])]
+        del self.open[first:]
+
 
-def _spare_wrappers(root: Node) -> None:
-    """Take forms and elements with a furniture name that wrap the page's main part as ordinary ones.
+def _weigh(nodes: list[Node]) -> Node:
+    """Set each element's characters and those of the longest article in it; return the root.
 
-    They hold over half of the page's text, or an article or main element with over a quarter
-    of it. Readers' comments don't count as text, however long they are.
+    Furniture counts only while it is doubtful, and readers' comments never, however long.
     """
-    doubtful = []
-
-    def weigh(node: Node) -> tuple[int, int]:
-        size = article = 0
-        for item in node.items:
-            if isinstance(item, str):
-                size += len(item) if not item.isspace() else 0
-            elif item.doubtful or not item.furniture:
-                inside, longest = weigh(item)
-                size, article = size + inside, max(article, longest)
+    for node in nodes:
+        node.size, node.article = node.own, 0
+    for node in reversed(nodes):
         if node.tag in MAIN:
-            article = size
-        if node.doubtful:
-            doubtful.append((node, size, article))
-            if node.comments and not article:
-                return 0, 0
-        return size, article
-
-    total, _ = weigh(root)
-    for node, size, article in doubtful:
-        if 4 * article > total or (2 * size > total and not node.comments):
-            node.furniture = False
-
-
-def parse(html: str | None) -> Node:
-    """The page's tree. Unclosed, misplaced and cut elements end where browsers end them."""
-    tree = _Tree()
-    tree.feed(CUT_TAG.sub("", html or ""))
-    tree.close()
-    _spare_wrappers(tree.root)
-    return tree.root
+            node.article = node.size
+        if node is not nodes[0] and (node.doubtful or not node.furniture) and (node.article or not node.comments):
+            above = nodes[node.above]
+            above.size, above.article = above.size + node.size, max(above.article, node.article)
+    return nodes[0]
 
 
-def main_text(root: Node, unimportant: frozenset[int] = frozenset()) -> str:
-    """Text of the page without furniture and without the branches in ``unimportant``.
+def parse(html: str | None) -> Page:
+    """Read a page. Unclosed, misplaced and cut elements end where browsers end them.
 
-    White space inside a block becomes one space; blocks are joined by one space. If an
-    article or main element has text, only such elements count.
+    Forms and elements with a furniture name are ordinary ones if they wrap the page's main
+    part: over half of its text, or an article or main element with over a quarter of it. Only
+    articles count if one holds over a tenth of the text, and over a quarter of it without
+    elements that have a furniture name.
     """
-    blocks: list[list[str]] = [[]]
-
-    def walk(node: Node, inside: bool) -> None:
-        if node.furniture or node.path in unimportant:
-            return
-        inside = inside or node.tag in wanted
-        ends = node.tag not in INLINE
-        if ends:
-            blocks.append([])
-        for item in node.items:
-            if not isinstance(item, str):
-                walk(item, inside)
-            elif inside:
-                blocks[-1].append(item)
-        if ends:
-            blocks.append([])
-
-    for wanted in (MAIN, ("",)):
-        walk(root, False)
-        if text := " ".join(b for parts in blocks if (b := BLANKS.sub(" ", "".join(parts)).strip())):
-            return text
-    return ""
-
-
-def _features(node: Node) -> list[tuple[int, int]]:
-    """Node of the site's tree and hash of its layout and of all it says, for each element.
-
-    The last item is ``node`` itself; furniture has none.
-    """
-    found, said = [], [node.style]
-    for item in node.items:
-        if isinstance(item, str):
-            said.append(" ".join(item.split()))
-        elif not item.furniture and (below := _features(item)):
-            found += below
-            said.append(f"{item.style} {below[-1][1]}")
-    return [*found, (node.path, xxhash.xxh3_64_intdigest("\n".join(said)) >> 1)]
+    reader = _Reader()
+    reader.feed(CUT_TAG.sub("", html or ""))
+    reader.close()
+    reader._end(1)
+    nodes = reader.nodes
+    total = _weigh(nodes).size
+    large = [n for n in nodes if n.doubtful and 2 * n.size > total and not n.comments]
+    for node in nodes:
+        if node.doubtful:
+            node.furniture = 4 * node.article <= total
+            node.doubtful = False
+    root = _weigh(nodes)
+    for node in large:
+        node.furniture = False
+    return _blocks(nodes, reader.events, 4 * root.article > root.size and 10 * root.article > total)
+
+
+def _blocks(nodes: list[Node], events: list[int | str], articles_only: bool) -> Page:
+    page, parts = Page([], []), []
+    # For each open element that isn't inline: its branch, and what it says so far.
+    around = [(Branch(0, 0, 0, 0, 0), [])]
+    hidden, inside = 0, 0 if articles_only else 1
+
+    def end_block() -> None:
+        if text := BLANKS.sub(" ", "".join(parts)).strip():
+            page.blocks.append(text)
+            around[-1][0].own += len(text)
+            around[-1][1].append(text)
+        parts.clear()
+
+    for event in events:
+        if isinstance(event, str):
+            if inside and not hidden:
+                parts.append(event)
+            continue
+        starts, node = event >= 0, nodes[max(event, ~event)]
+        if hidden or node.furniture:
+            hidden += 1 if starts else -1
+            continue
+        if node.tag in MAIN:
+            inside += 1 if starts else -1
+        if node.tag in INLINE:
+            continue
+        end_block()
+        if starts:
+            around.append((Branch(node.path, 0, 0, len(page.blocks), 0), []))
+        else:
+            branch, said = around.pop()
+            branch.last = len(page.blocks)
+            branch.value = xxhash.xxh3_64_intdigest("\n".join(said)) >> 1
+            around[-1][1].append(f"{node.style} {branch.value}")
+            if branch.last > branch.first:
+                page.branches.append(branch)
+    end_block()
+    return page
+
+
+def main_text(page: Page) -> str:
+    """The page's text by its own marks alone: white space in a block is one space, as between blocks."""
+    return " ".join(page.blocks)
 
 
 def host_of(url: Column | str) -> Column:
@@ -214,48 +252,64 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def unimportant_nodes(
-    pages: DataFrame, host: str, html: str, below: float = 0.3, least_pages: int = 8, least_share: float = 0.05
-) -> DataFrame:
-    """The nodes of each host's style tree that say much the same on all pages.
+def importances(branches: DataFrame) -> DataFrame:
+    """Importance of each node, from ``branches`` with its ``node`` and the ``value`` there.
 
-    Returns ``host, nodes``. A node must be on ``least_pages`` pages and on ``least_share``
-    of the host's, which bounds the list by the nodes of ``1 / least_share`` pages. Pages
-    with the same main text count once, so copies of an article don't make it boilerplate.
+    It is the entropy of the values over its greatest possible one. One more page that says
+    something else is assumed, so that two or three equal pages aren't evidence enough: a node
+    that is the same on all pages has an importance of 0.58 with two of them, 0.25 with five.
     """
+    counts = branches.groupBy("node", "value").count()
+    n = F.sum("count") + 1
+    return counts.groupBy("node").agg((1 - F.sum(F.col("count") * F.log("count")) / (n * F.log(n))).alias("importance"))
 
-    def read(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts.to_pylist():
-            root = parse(text)
-            rows.append({"main": xxhash.xxh3_64_intdigest(main_text(root)) >> 1, "nodes": [{"path": p, "value": v} for p, v in _features(root)]})
-        node = pa.struct([("path", pa.int64()), ("value", pa.int64())])
-        return pa.array(rows, pa.struct([("main", pa.int64()), ("nodes", pa.list_(node))]))
-
-    node = T.StructType([T.StructField("path", T.LongType()), T.StructField("value", T.LongType())])
-    tree = T.StructType([T.StructField("main", T.LongType()), T.StructField("nodes", T.ArrayType(node))])
-    found = pages.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), arrow_udf(read, tree)(html).alias("tree"))
-    once = stored(found.groupBy("host", "tree.main").agg(F.min("tree.nodes").alias("nodes")), "page-trees")
-    total = once.groupBy("host").agg(F.count("*").alias("pages"))
-    values = once.select("host", F.explode("nodes").alias("node")).groupBy("host", "node.path", "node.value").count()
-    n = F.sum("count")
-    entropy = 1 - F.try_divide(F.sum(F.col("count") * F.log("count")), n * F.log(n))
-    nodes = values.groupBy("host", "path").agg(n.alias("n"), entropy.alias("importance")).where(F.col("n") >= least_pages)
-    low = nodes.where(F.col("importance") < below).join(total, "host").where(F.col("n") >= least_share * F.col("pages"))
-    return low.groupBy("host").agg(F.array_sort(F.collect_list("path")).alias("nodes"))
-
-
-def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", **options) -> DataFrame:
-    """Main text of every page: ``row`` (all columns of ``pages``) and ``text``.
 
-    Null and empty pages have an empty text. A page without a host is judged by its own marks.
+def _repeated(branches: DataFrame) -> DataFrame:
+    """Values that are on more than one page."""
+    return branches.groupBy("node", "value").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("node", "value")
+
+
+def boilerplate(branches: DataFrame, below: float = 0.3) -> DataFrame:
+    """The ``node, value`` pairs to remove, from the ``id, node, value, own`` of different pages.
+
+    A page that shares over half of its text with others is a near copy and gives no evidence:
+    what only such pages have in common is their article. Unmarked boilerplate therefore stays
+    on sites where it outweighs the text of every page.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in pages.columns])
-    rows = pages.select(row.alias("row"), host_of(url).alias("host"), F.col(html).alias("html"))
-    low = stored(unimportant_nodes(rows, "host", "html", **options), "unimportant-nodes")
+    again = _repeated(branches).withColumn("again", F.lit(1))
+    shared = F.sum(F.col("own") * F.coalesce("again", F.lit(0)))
+    different = branches.join(again, ["node", "value"], "left").groupBy("id").agg(shared.alias("shared"), F.sum("own").alias("size"))
+    evidence = branches.join(different.where("2 * shared <= size"), "id", "left_semi")
+    low = importances(evidence).where(F.col("importance") < below)
+    return _repeated(evidence).join(low, "node", "left_semi")
+
 
-    def text(texts: pa.Array, nodes: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), nodes.to_pylist(), strict=True)
-        return pa.array([main_text(parse(t), frozenset(n or ())) for t, n in pairs], pa.string())
+def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", below: float = 0.3) -> DataFrame:
+    """Main text of every page: ``row`` (all columns of ``pages`` but ``html``) and ``text``.
 
-    return rows.join(low, "host", "left").select("row", arrow_udf(text, T.StringType())("html", "nodes").alias("text"))
+    Null and empty pages have an empty text. A page without a host is judged by its own marks.
+    Pages with the same text count once. Each page is parsed once, whatever its size or depth.
+    """
+
+    def read(texts: pa.Array) -> pa.Array:
+        rows = []
+        for page in map(parse, texts.to_pylist()):
+            branches = [{"path": b.path, "value": b.value, "own": b.own, "first": b.first, "last": b.last} for b in page.branches]
+            rows.append({"main": xxhash.xxh3_64_intdigest(main_text(page)) >> 1, "blocks": page.blocks, "branches": branches})
+        branch = pa.struct([(n, pa.int64()) for n in ("path", "value", "own", "first", "last")])
+        return pa.array(rows, pa.struct([("main", pa.int64()), ("blocks", pa.list_(pa.string())), ("branches", pa.list_(branch))]))
+
+    kind = "struct<main: bigint, blocks: array<string>, branches: array<struct<path: bigint, value: bigint, own: bigint, first: bigint, last: bigint>>>"
+    row = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != html])
+    parsed = pages.select(row.alias("row"), host_of(url).alias("host"), arrow_udf(read, kind)(html).alias("page"))
+    parsed = stored(parsed.withColumn("id", F.monotonically_increasing_id()), "page-blocks")
+
+    hosted = parsed.where("host IS NOT NULL")
+    branches = hosted.select("id", "host", F.explode("page.branches").alias("b"))
+    branches = branches.select("id", F.xxhash64("host", "b.path").alias("node"), "b.value", "b.own", "b.first", "b.last")
+    once = hosted.groupBy("host", "page.main").agg(F.min("id").alias("id"))
+    low = boilerplate(branches.join(once, "id", "left_semi").select("id", "node", "value", "own"), below)
+    removed = branches.join(low, ["node", "value"], "left_semi").groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
+    left = F.filter("page.blocks", lambda _, i: ~F.exists("removed", lambda r: (r.first <= i) & (i < r.last)))
+    text = F.when(F.col("removed").isNull(), F.array_join("page.blocks", " ")).otherwise(F.array_join(left, " "))
+    return parsed.join(removed, "id", "left").select("row", text.alias("text"))

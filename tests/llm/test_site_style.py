@@ -1,5 +1,9 @@
 """Main text of pages: what pages mark themselves, and what only the site's style tree shows."""
 
+import math
+import random
+from collections import Counter
+
 import pytest
 
 from tallyspark.llm import site_style
@@ -25,6 +29,12 @@ from tallyspark.llm import site_style
         ("<p>a story</p><div id=comments><p>much longer words of its readers</div>", "a story"),
         ("<p>the whole long story of the day</p><div class=related><article>a card</article></div>", "the whole long story of the day"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<div>" * 300 + "<script>var leak=1</script><nav>menu</nav>deep", "deep"),
+        ("<article>a card</article><div>the whole long story of the day, told here</div>", "a card the whole long story of the day, told here"),
+        ("<div class=ad>an advert with more text than the story</div><article>the whole story</article>", "the whole story"),
+        ("<article>a</article><div class=widget><p>the whole long story of the day</div>", "a the whole long story of the day"),
+        ("<p>the story</p><p class='share-price'>fell by a tenth</p>", "the story fell by a tenth"),
+        ("foo<script>x</script>bar<button>b</button>", "foobar"),
     ],
 )
 def test_marked_pages(html, want):
@@ -49,6 +59,43 @@ def test_unmarked_boilerplate_goes(spark):
     assert site_style.extract_main_text(table.limit(0)).collect() == []
 
 
+def extracted(spark, bodies):
+    rows = [(i, f"https://a.example/{i}", f"<body>{b}</body>") for i, b in enumerate(bodies)]
+    found = site_style.extract_main_text(spark.createDataFrame(rows, "id long, url string, html string"))
+    return [r.text for r in found.orderBy("row.id").collect()]
+
+
+def story(seed, paragraphs):
+    rng = random.Random(seed)
+    return [" ".join(f"w{rng.randrange(9999)}" for _ in range(30)) for _ in range(paragraphs)]
+
+
+def test_near_copies_and_long_stories_stay_whole(spark):
+    long, other = story(1, 10), story(2, 10)
+    copies = [[f"Version {i}", *long] for i in range(10)]
+    texts = [*copies, other, *[story(10 + i, 2) for i in range(20)]]
+    for tag in ("p", "div"):
+        bodies = ["<div>Welcome to our site</div><div>" + "".join(f"<{tag}>{t}</{tag}>" for t in ts) + "</div>" for ts in texts]
+        assert extracted(spark, bodies) == [" ".join(ts) for ts in texts]
+
+
+@pytest.mark.parametrize("others", [0, 180, 900])
+def test_a_notice_goes_whatever_the_size_of_the_host(spark, others):
+    texts = [story(i, 1)[0] for i in range(20 + others)]
+    bodies = [f"<div class=main>{t}</div>" + "<div class=x>Closed on Monday</div>" * (i < 20) for i, t in enumerate(texts)]
+    assert extracted(spark, bodies) == texts
+
+
+def test_importance_equals_a_plain_entropy(spark):
+    rng = random.Random(5)
+    rows = [(n, int(rng.random() ** 3 * 9)) for n in range(6) for _ in range(rng.randrange(1, 40))]
+    found = {r.node: r.importance for r in site_style.importances(spark.createDataFrame(rows, "node long, value long")).collect()}
+    for node in {n for n, _ in rows}:
+        counts = [*Counter(v for n, v in rows if n == node).values(), 1]
+        total = sum(counts)
+        assert found[node] == pytest.approx(-sum(c / total * math.log(c / total) for c in counts) / math.log(total))
+
+
 def test_hosts(spark):
     urls = ["HTTP://User@Www.Example.com:80/x", "https://a.b?x@y", "/path", "", None]
     table = spark.createDataFrame([(u,) for u in urls], "u string")
