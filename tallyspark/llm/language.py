@@ -106,18 +106,28 @@ class LanguageModel:
         return arrow_udf(nearest, T.StructType([T.StructField(n, t) for n, t in kind]))(text)
 
 
-def fit_languages(labelled: DataFrame, texts_per_language: int = 400, centroids: int = 4) -> LanguageModel:
-    """Learn from ``labelled``, a table of text and language.
+def sample_texts(labelled: DataFrame, texts_per_language: int) -> DataFrame:
+    """About ``texts_per_language`` different texts of each language, as ``lang, text``.
 
-    About ``texts_per_language`` texts of each language are used, chosen by a hash of the
-    text; rows with a null take no part. The model that reaches the driver has a few
-    centroids for each language, whatever the size of the table.
+    They are chosen by a hash of the text, and repeated texts count once, so a text with a
+    million copies takes one place. ``labelled`` has a text and a language column; rows with a
+    null in either take no part.
     """
     text, lang = labelled.columns
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    share = rows.groupBy("lang").count().select("lang", (F.lit(texts_per_language) / F.col("count")).alias("share"))
+    different = F.approx_count_distinct(F.xxhash64("text"), 0.02)
+    share = rows.groupBy("lang").agg((F.lit(texts_per_language) / different).alias("share"))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    sample = rows.join(F.broadcast(share), "lang").where(chance < F.col("share")).select("lang", "text")
+    return rows.join(F.broadcast(share), "lang").where(chance < F.col("share")).select("lang", "text").distinct()
+
+
+def fit_languages(labelled: DataFrame, texts_per_language: int = 400, centroids: int = 4) -> LanguageModel:
+    """Learn from ``labelled``, a table of text and language.
+
+    Only the texts of ``sample_texts`` are used. The model that reaches the driver has a few
+    centroids for each language, whatever the size of the table.
+    """
+    sample = sample_texts(labelled, texts_per_language)
 
     def counted(texts: list) -> np.ndarray:
         found = [c for t in texts if (c := gram_counts(t)) is not None]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tallyspark.llm.language import fit_languages
+from tallyspark.llm.language import fit_languages, sample_texts
 
 
 def test_held_out_accuracy_and_odd_texts(spark, sf001):
@@ -22,3 +22,12 @@ def test_held_out_accuracy_and_odd_texts(spark, sf001):
 def test_nothing_to_learn_from(spark):
     model = fit_languages(spark.createDataFrame([(None, "en"), ("a text", None)], "text string, lang string"))
     assert spark.range(1).select(model.predict(F.lit("some text"))).first()[0].lang == "und"
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    texts = spark.range(60_000).selectExpr("if(id % 2 = 0, 'the same text', concat('text ', id)) AS text", "if(id % 3 = 0, 'en', 'fr') AS lang")
+    found = sample_texts(texts, 200).groupBy("lang").count().collect()
+    assert len(found) == 2 and all(140 < r["count"] < 260 for r in found)
+    few = texts.where("text = 'the same text'")
+    assert sorted(map(tuple, sample_texts(few, 200).collect())) == [("en", "the same text"), ("fr", "the same text")]
+    assert len(fit_languages(few).languages) == 2
