@@ -14,7 +14,7 @@ from tallyspark.session import work_folder
 SPACES = " \t\n\v\f\r"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new table in the cluster's shared work folder and read it back.
 
     The copy cuts the lineage, survives lost executors and gives the optimiser the real
@@ -22,7 +22,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_folder(spark, name, fresh=True)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -264,24 +264,21 @@ def importances(branches: DataFrame) -> DataFrame:
     return counts.groupBy("node").agg((1 - F.sum(F.col("count") * F.log("count")) / (n * F.log(n))).alias("importance"))
 
 
-def _repeated(branches: DataFrame) -> DataFrame:
-    """Values that are on more than one page."""
-    return branches.groupBy("node", "value").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("node", "value")
-
-
 def boilerplate(branches: DataFrame, below: float = 0.3) -> DataFrame:
-    """The ``node, value`` pairs to remove, from the ``id, node, value, own`` of different pages.
+    """The ``node, value`` pairs to remove, from the ``page, node, value, own`` of all pages.
 
-    A page that shares over half of its text with others is a near copy and gives no evidence:
-    what only such pages have in common is their article. Unmarked boilerplate therefore stays
-    on sites where it outweighs the text of every page.
+    ``page`` is the same for copies, which count once. A page that shares over half of its text
+    with others is a near copy and gives no evidence: what only such pages have in common is
+    their article. Unmarked boilerplate therefore stays on sites where it outweighs the text of
+    every page.
     """
-    again = _repeated(branches).withColumn("again", F.lit(1))
+    pages = branches.groupBy("node", "value").agg(F.min("page").alias("a"), F.max("page").alias("b"))
+    again = pages.where("a < b").select("node", "value", F.lit(1).alias("again"))
     shared = F.sum(F.col("own") * F.coalesce("again", F.lit(0)))
-    different = branches.join(again, ["node", "value"], "left").groupBy("id").agg(shared.alias("shared"), F.sum("own").alias("size"))
-    evidence = branches.join(different.where("2 * shared <= size"), "id", "left_semi")
+    different = branches.join(again, ["node", "value"], "left").groupBy("page").agg(shared.alias("shared"), F.sum("own").alias("size"))
+    evidence = branches.join(different.where("2 * shared <= size"), "page", "left_semi").select("page", "node", "value").distinct()
     low = importances(evidence).where(F.col("importance") < below)
-    return _repeated(evidence).join(low, "node", "left_semi")
+    return evidence.groupBy("node", "value").count().where("count > 1").join(low, "node", "left_semi").select("node", "value")
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", below: float = 0.3) -> DataFrame:
@@ -302,14 +299,14 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", be
     kind = "struct<main: bigint, blocks: array<string>, branches: array<struct<path: bigint, value: bigint, own: bigint, first: bigint, last: bigint>>>"
     row = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != html])
     parsed = pages.select(row.alias("row"), host_of(url).alias("host"), arrow_udf(read, kind)(html).alias("page"))
-    parsed = stored(parsed.withColumn("id", F.monotonically_increasing_id()), "page-blocks")
-
-    hosted = parsed.where("host IS NOT NULL")
-    branches = hosted.select("id", "host", F.explode("page.branches").alias("b"))
-    branches = branches.select("id", F.xxhash64("host", "b.path").alias("node"), "b.value", "b.own", "b.first", "b.last")
-    once = hosted.groupBy("host", "page.main").agg(F.min("id").alias("id"))
-    low = boilerplate(branches.join(once, "id", "left_semi").select("id", "node", "value", "own"), below)
-    removed = branches.join(low, ["node", "value"], "left_semi").groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
+    parsed = stored(parsed.withColumn("id", F.monotonically_increasing_id()), "page-blocks", "zstd")
+
+    branches = parsed.where("host IS NOT NULL").select("id", "host", "page.main", F.explode("page.branches").alias("b"))
+    branches = branches.select("id", F.xxhash64("host", "main").alias("page"), F.xxhash64("host", "b.path").alias("node"), "b.*")
+    # Both tables are written, so that Spark knows their size and moves the texts only if they are large.
+    low = stored(boilerplate(branches.select("page", "node", "value", "own"), below), "boilerplate")
+    spans = F.collect_set(F.struct("first", "last")).alias("removed")
+    removed = stored(branches.join(low, ["node", "value"], "left_semi").groupBy("id").agg(spans), "removed-blocks")
     left = F.filter("page.blocks", lambda _, i: ~F.exists("removed", lambda r: (r.first <= i) & (i < r.last)))
-    text = F.when(F.col("removed").isNull(), F.array_join("page.blocks", " ")).otherwise(F.array_join(left, " "))
+    text = F.array_join(F.when(F.col("removed").isNull(), F.col("page.blocks")).otherwise(left), " ")
     return parsed.join(removed, "id", "left").select("row", text.alias("text"))
