@@ -158,14 +158,15 @@ class Encoder:
             self.words = {w: self.words[w] for w in used.difference(new)}
         odd = [w for w in new if " " in w or w[0] == "\n"]
         self.words.update(zip(odd, self._ids([w[1:] if w[0] == "\n" else " " + w for w in odd]), strict=True))
-        plain = list(new.difference(odd))
-        for at in range(0, len(plain), 1024):
-            self._remember(plain[at : at + 1024])
+        self._remember(list(new.difference(odd)))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
 
     def _remember(self, words: list[str]) -> None:
-        """Encode words without spaces as one text and cut its ids where a space begins a token."""
-        ids = next(self._ids([" " + " ".join(words)]))
+        """Encode words without spaces as short texts and cut the ids where a space begins a token."""
+        if not words:
+            return
+        texts = [" " + " ".join(words[at : at + 48]) for at in range(0, len(words), 48)]
+        ids = b"".join(self._ids(texts))
         starts = np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")]) * 4
         ends = [*starts[1:].tolist(), len(ids)]
         self.words.update((w, ids[a:b]) for w, a, b in zip(words, starts.tolist(), ends, strict=True))
