@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyspark.session import work_folder
+
 # Most files a single day partition may receive from one write.
 MAX_FILES_PER_DAY = 200
 
@@ -56,3 +58,13 @@ def write_day_partitions(
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole Parquet table."""
     df.write.mode("overwrite").parquet(path)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the cluster's shared work space and read it back.
+
+    Steps that use a result several times then compute it once, even if executors are lost.
+    """
+    path = work_folder(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
