@@ -104,7 +104,8 @@ def app_similarities(subscribers: DataFrame) -> DataFrame:
     pairs = written(pairs, "app-pairs")
     users = pairs.where("app = other")
     known = pairs.join(users.select("app", F.col("shared").alias("n")), "app").join(users.select("other", F.col("shared").alias("m")), "other")
-    cosine = F.round(F.col("shared") / F.sqrt(F.col("n") * F.col("m")), 6).cast("decimal(18,6)")
+    # Never above 1, so few digits do, and Spark can add the scores up as plain integers.
+    cosine = F.round(F.col("shared") / F.sqrt(F.col("n") * F.col("m")), 6).cast("decimal(8,6)")
     known = written(known.select("app", "other", F.when(F.col("app") != F.col("other"), cosine).alias("similarity")), "app-similarities")
     return known.union(known.where("app != other").select("other", "app", "similarity"))
 
@@ -117,7 +118,7 @@ def recommend_apps(usage: DataFrame, k: int = 5) -> DataFrame:
     scores = (
         used.join(app_similarities(subscribers), "app")
         .groupBy("mobile_no", F.col("other"))
-        .agg(F.sum("similarity").cast("decimal(18,6)").alias("score"), F.bool_or(F.col("app") == F.col("other")).alias("used"))
+        .agg(F.sum("similarity").alias("score"), F.bool_or(F.col("app") == F.col("other")).alias("used"))
         .where("NOT used AND score > 0")
     )
     best = top_k_per_group(scores, ["mobile_no"], [F.desc("score"), F.asc("other")], k)
