@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,10 @@ from tallyspark.sources.tables import Warehouse
 
 #: Starting points tried until no segment is left empty.
 SEGMENT_STARTS = 10
+#: Subscribers and candidate apps whose scores one task adds up at a time.
+SCORED_SUBSCRIBERS, SCORED_APPS = 50_000, 1024
+#: Apps in use whose similarities are added up at once, within a task.
+ADDED_APPS = 4096
 
 
 # ----------------------------------------------------------------------------- identities
@@ -110,19 +116,73 @@ def app_similarities(subscribers: DataFrame) -> DataFrame:
     return known.union(known.where("app != other").select("other", "app", "similarity"))
 
 
-def recommend_apps(usage: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` unused apps most similar to those a subscriber uses: ``mobile_no, rank, app, score``."""
-    apps = F.sort_array(F.collect_set("category_level_3")).alias("apps")
-    subscribers = written(usage.where("category_level_3 IS NOT NULL").groupBy("mobile_no").agg(apps), "subscriber-apps")
-    used = subscribers.select("mobile_no", F.explode("apps").alias("app"))
-    scores = (
-        used.join(app_similarities(subscribers), "app")
-        .groupBy("mobile_no", F.col("other"))
-        .agg(F.sum("similarity").alias("score"), F.bool_or(F.col("app") == F.col("other")).alias("used"))
-        .where("NOT used AND score > 0")
+def _best_of_block(subscribers: pa.Table, similar: pa.Table, k: int, width: int) -> pa.Table:
+    """The ``k`` best unused apps of one block for each subscriber: ``mobile_no, place, score``.
+
+    ``subscribers`` holds ``mobile_no, apps``. ``similar`` has a row for each app in use with the
+    places ``others`` in the block of ``width`` apps and their ``shares`` in millionths.
+    """
+    block = similar["block"][0].as_py() if len(similar) else 0
+    ids = np.asarray(similar["app"])
+    order = np.argsort(ids)
+    table = np.zeros((len(ids), width), np.int32)
+    for row, others, shares in zip(range(len(ids)), similar["others"], similar["shares"]):
+        table[row, np.asarray(others.values) - block * width] = np.asarray(shares.values)
+    apps = subscribers["apps"].combine_chunks()
+    sizes, used = np.asarray(apps.value_lengths()), np.asarray(apps.flatten())
+    ends = np.cumsum(sizes)
+    found = []
+    first = 0
+    while first < len(sizes) and len(ids):
+        begin = ends[first] - sizes[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + ADDED_APPS, side="right")))
+        some, owner = used[begin : ends[last - 1]], np.repeat(np.arange(last - first), sizes[first:last])
+        at = order[np.minimum(np.searchsorted(ids, some, sorter=order), len(ids) - 1)]
+        known = ids[at] == some
+        scores = np.zeros((last - first, width), np.int64)
+        if known.any():
+            owners, starts = np.unique(owner[known], return_index=True)
+            scores[owners] = np.add.reduceat(table[at[known]], starts, axis=0, dtype=np.int64)
+        inside = some // width == block
+        scores[owner[inside], some[inside] % width] = 0
+        # Of equal scores, the app that comes first is larger.
+        ranked = scores * width + np.arange(width - 1, -1, -1)
+        best = np.partition(ranked, max(width - k, 0), axis=1)[:, -k:]
+        row, column = np.nonzero(best >= width)
+        found.append((row + first, block * width + width - 1 - best[row, column] % width, best[row, column] // width))
+        first = last
+    rows, places, scores = (np.concatenate(x) for x in zip(*found)) if found else np.zeros((3, 0), np.int64)
+    return pa.table({"mobile_no": subscribers["mobile_no"].take(pa.array(rows)), "place": places, "score": scores})
+
+
+def recommend_apps(usage: DataFrame, k: int = 5, subscribers_at_once: int = SCORED_SUBSCRIBERS, width: int = SCORED_APPS) -> DataFrame:
+    """The ``k`` unused apps most similar to those a subscriber uses: ``mobile_no, rank, app, score``.
+
+    There is a score for each subscriber and app, far more than there is usage. So none of them
+    is shuffled: a task gets some subscribers with the similarities to one block of apps, adds up
+    the scores in memory and returns the best ``k`` of each subscriber.
+    """
+    used = written(usage.where("category_level_3 IS NOT NULL").select("mobile_no", F.col("category_level_3").alias("app")).distinct(), "used-apps")
+    names = written(number_in_order(used.select("app").distinct(), "app", "place"), "app-places")
+    places = F.sort_array(F.collect_list("place")).alias("apps")
+    subscribers = written(used.join(names, "app").groupBy("mobile_no").agg(places), "subscriber-apps")
+
+    part, block = F.pmod(F.xxhash64("mobile_no"), F.lit(parts := -(-subscribers.count() // subscribers_at_once) or 1)), F.floor(F.col("other") / width)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    blocks = -(-names.count() // width) or 1
+    shares = F.transform("found", lambda x: (x.similarity * 1_000_000).cast("int"))
+    similar = (
+        app_similarities(subscribers)
+        .where("similarity > 0")
+        .groupBy("app", block.alias("block"))
+        .agg(F.collect_list(F.struct("other", "similarity")).alias("found"))
+        .select("app", "block", F.col("found.other").alias("others"), shares.alias("shares"))
     )
-    best = top_k_per_group(scores, ["mobile_no"], [F.desc("score"), F.asc("other")], k)
-    return best.select("mobile_no", "rank", F.col("other").alias("app"), "score")
+    left = subscribers.select("mobile_no", "apps", part.alias("part"), every(blocks).alias("block")).groupBy("part", "block")
+    right = written(similar, "similar-apps").select("*", every(parts).alias("part")).groupBy("part", "block")
+    scores = left.cogroup(right).applyInArrow(lambda a, b: _best_of_block(a, b, k, width), "mobile_no string, place long, score long")
+    best = top_k_per_group(scores, ["mobile_no"], [F.desc("score"), F.asc("place")], k)
+    return best.join(names, "place").select("mobile_no", "rank", "app", F.expr("CAST(score * 0.000001BD AS decimal(18,6))").alias("score"))
 
 
 def app_recommendations(spark: SparkSession, root: str) -> DataFrame:

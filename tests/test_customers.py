@@ -83,3 +83,26 @@ def test_segments_hold_the_subscribers_nearest_to_their_centre(spark, sf0001):
 def test_fewer_profiles_than_segments(spark, rows, segments):
     found = customers.segment_profiles(spark.createDataFrame(rows, "mobile_no string, profile array<double>"), k=8).collect()
     assert len(found) == len(rows) and len({r.segment for r in found}) == segments
+
+
+def test_recommendations_are_the_same_in_any_blocks(spark):
+    draw = random.Random(3)
+    uses = {f"s{i}": set(draw.sample("ABCDEFGHIJKLMNOPQRSTUVWXYZ\u00e9\U0001f600", draw.choice((1, 2, 3, 9)))) for i in range(60)} | {"alone": {"only"}}
+    users = {app: {s for s, apps in uses.items() if app in apps} for apps in uses.values() for app in apps}
+    share = lambda a, b: round(1e6 * len(users[a] & users[b]) / (len(users[a]) * len(users[b])) ** 0.5)
+    want = set()
+    for subscriber, apps in uses.items():
+        scores = sorted((-sum(share(a, b) for b in apps), a) for a in users.keys() - apps)
+        want |= {(subscriber, rank, app, -score) for rank, (score, app) in enumerate(scores[:5], 1) if score}
+    usage = spark.createDataFrame([(s, a) for s, apps in uses.items() for a in sorted(apps)] * 2 + [("s1", None)], "mobile_no string, category_level_3 string")
+    for sizes in ((1000, 1024), (7, 4), (25, 10)):
+        found = customers.recommend_apps(usage, 5, *sizes).collect()
+        assert len(found) == len(want) and {(r.mobile_no, r.rank, r.app, int(r.score * 1_000_000)) for r in found} == want
+    assert customers.recommend_apps(usage.limit(0)).count() == 0
+
+
+def test_scores_are_not_shuffled(spark):
+    # 300 subscribers and 300 apps have 90,000 scores; at most 5 for each block of apps leave a task.
+    usage = spark.createDataFrame([(f"s{i}", f"a{(i * j) % 300}") for i in range(300) for j in range(1, 8)], "mobile_no string, category_level_3 string")
+    plan = customers.recommend_apps(usage)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "sum(similarity" not in plan
