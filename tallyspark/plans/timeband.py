@@ -63,6 +63,18 @@ def session_level_rows(sessions: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def band_totals_by_priority(sessions: DataFrame, master: DataFrame) -> DataFrame:
+    """Per-band totals of the given sessions, apart for each master priority."""
+    totals = session_level_rows(sessions, master).groupBy(*BAND_KEYS, "priority").agg(
+        F.sum("time_cnt").alias("total_visit_count"),
+        F.sum("duration_sec").alias("total_visit_duration"),
+        F.sum(volume_bytes(F.col("dw_byte"), F.col("ul_byte"))).alias("total_volume_byte"),
+        F.sum("dw_byte").alias("total_download_byte"),
+        F.sum("ul_byte").alias("total_upload_byte"),
+    )
+    return totals.select(*schemas.BAND_TOTALS.fieldNames())
+
+
 def band_totals(sessions: DataFrame, master: DataFrame) -> DataFrame:
     """Per-band totals of the given sessions (already restricted to the days to run).
 
@@ -70,13 +82,7 @@ def band_totals(sessions: DataFrame, master: DataFrame) -> DataFrame:
     arrive in. The minimum of a text column needs a sort, so the sessions are first summed
     for each priority, which hashes, and only those sums meet the minimum.
     """
-    per_priority = session_level_rows(sessions, master).groupBy(*BAND_KEYS, "priority").agg(
-        F.sum("time_cnt").alias("total_visit_count"),
-        F.sum("duration_sec").alias("total_visit_duration"),
-        F.sum(volume_bytes(F.col("dw_byte"), F.col("ul_byte"))).alias("total_volume_byte"),
-        F.sum("dw_byte").alias("total_download_byte"),
-        F.sum("ul_byte").alias("total_upload_byte"),
-    )
+    per_priority = band_totals_by_priority(sessions, master)
     sums = [c for c in per_priority.columns if c.startswith("total_")]
     totals = per_priority.groupBy(*BAND_KEYS).agg(F.min("priority").alias("priority"), *[F.sum(c).alias(c) for c in sums])
     return totals.select(*schemas.BAND_TOTALS.fieldNames())

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark import schemas
 from tallyspark.plans.daily import DAILY_KEYS, daily_category_totals, usage_valid_days
-from tallyspark.plans.timeband import BAND_KEYS, band_totals, sessions_valid_days
+from tallyspark.plans.timeband import BAND_KEYS, band_totals_by_priority, sessions_valid_days
 from tallyspark.streaming.merge import ensure_merged_table, merge_into_day_table, read_merged_table
 
 
@@ -43,7 +43,8 @@ def session_band_stream(
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = band_totals(sessions_valid_days(batch), master)
+        # Readers take the smallest priority when they add the batches up.
+        totals = band_totals_by_priority(sessions_valid_days(batch), master)
         merge_into_day_table(totals, batch_id, target, schemas.BAND_TOTALS, BAND_KEYS, ["priority"])
 
     ensure_merged_table(spark, target)

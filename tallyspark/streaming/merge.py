@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.sources.sinks import write_day_partitions
-
 PUBLISHED = "batch long, version string, whole boolean"
 FOLD_EVERY = 50
 
@@ -73,7 +71,10 @@ def merge_into_day_table(
     mins: Sequence[str] = (),
     day_col: str = "event_partition_date",
 ) -> None:
-    """Add ``batch_totals`` (one row per key) to the totals in ``target``, once per batch id.
+    """Add ``batch_totals`` to the totals in ``target``, once per batch id.
+
+    They are written as they come, in a folder for each day: their sums have just been shuffled
+    by key, and readers add up rows of the same key anyway.
 
     ``day_col`` must never be NULL in ``batch_totals``. A target belongs to one stream
     checkpoint: batch ids restart with a new checkpoint, so a new checkpoint needs a new
@@ -88,5 +89,5 @@ def merge_into_day_table(
     if whole:
         rows = _add_up(reduce(DataFrame.unionByName, _versions(spark, target, schema), rows), schema, keys, mins)
     version = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
-    write_day_partitions(rows, f"{target}/{version}", day_col)
+    rows.write.partitionBy(day_col).parquet(f"{target}/{version}")
     _publish(spark, target, batch_id, version, whole)

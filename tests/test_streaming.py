@@ -69,3 +69,21 @@ def test_batch_that_dies_around_publishing_counts_once(spark, totals, monkeypatc
     monkeypatch.setattr(merge, "_publish", publish)
     merge.merge_into_day_table(totals, 1, *args)
     assert _merged(spark, target) == {2}
+
+
+def test_a_batch_is_shuffled_once(spark, sf0001, tmp_path):
+    """The sums by key are the only step of a batch that moves rows between tasks."""
+    wh, plans = Warehouse(spark, sf0001), []
+    merged = jobs.merge_into_day_table
+    spark.read.parquet(wh.path("app_sessions")).write.parquet(f"{tmp_path}/landing")
+
+    def seen(totals, *args):
+        plans.append(totals._jdf.queryExecution().optimizedPlan().toString())
+        merged(totals, *args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jobs, "merge_into_day_table", seen)
+        jobs.session_band_stream(spark, f"{tmp_path}/landing", wh.category_master(), f"{tmp_path}/target", f"{tmp_path}/checkpoint")
+    assert plans and all(plan.count("Aggregate [") == 1 for plan in plans)
+    expected = band_totals(sessions_valid_days(wh.sessions()), wh.category_master())
+    assert normalized(jobs.band_stream_result(spark, f"{tmp_path}/target").collect()) == normalized(expected.collect())
