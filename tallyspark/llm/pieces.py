@@ -28,8 +28,10 @@ SPACE = "▁"
 #: Scores are integers of this fraction, so that sums are exact and ties are ties.
 SCALE = 1 << 16
 NEVER = -(1 << 60)
-#: Words that a worker process remembers, in about 150 bytes each.
-REMEMBERED = 1_500_000
+#: Words that a worker process remembers, in about 200 bytes each, before it lets go of the rare ones.
+REMEMBERED = 400_000
+#: Ids of such words: long words have many.
+REMEMBERED_IDS = 10 * REMEMBERED
 #: Words of up to this many characters, their space included, are solved many at a time.
 SHORT = 32
 
@@ -91,11 +93,27 @@ class PieceModel(dict):
                 self.edges[chr(i)] = (self.bytes[f"<0x{i:02X}>"], self.rare)
         self.unknown = p.unk_id()
         self._index_edges()
-        self._forget()
+        self.score, self.gap, self.first, self.ids = array("q"), array("q"), array("q", [0]), array("i")
+        self.again: set[int] = set()
 
     def _forget(self) -> None:
+        """Let go of all words but those that came again since the last time."""
+        kept = [(word, i) for word, i in self.items() if i in self.again]
+        known = np.array([i for _, i in kept], np.int64)
+        ids, at, size = self._ids_of(known)
+        score, gap = (np.frombuffer(a, np.int64)[known] for a in (self.score, self.gap))
         self.clear()
-        self.score, self.gap, self.first, self.ids = array("q"), array("q"), array("q", [0]), array("i")
+        self.again.clear()
+        self.update((word, i) for i, (word, _) in enumerate(kept))
+        self.score, self.gap, self.first = (array("q", a.tobytes()) for a in (score, gap, np.append(at, len(ids))))
+        self.ids = array("i", ids.tobytes())
+
+    def _ids_of(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of words by number, one word after the other, with each word's place and size there."""
+        first = np.frombuffer(self.first, np.int64)
+        start, size = first[known], first[known + 1] - first[known]
+        at = np.cumsum(size) - size
+        return np.frombuffer(self.ids, np.int32)[np.repeat(start - at, size) + np.arange(size.sum())], at, size
 
     def _index_edges(self) -> None:
         """The edges by a hash of their characters, for many words at a time."""
@@ -267,26 +285,22 @@ class PieceModel(dict):
         if self.by_word:  # also for a model without a space before the text
             texts = [t if t[:1] in ("", SPACE) else SPACE + t for t in texts]
         split = [self.split(t) for t in texts]
-        if len(self.score) > REMEMBERED:
+        if len(self.score) > REMEMBERED or len(self.ids) > REMEMBERED_IDS:
             self._forget()
+        words = set().union(*split)
+        new = {w for w in words if w not in self}
+        self.again.update(map(self.__getitem__, words - new))
         if self.by_word:
-            new = set()
-            for words in split:
-                new.update(words)
-            self.learn([w for w in new if w not in self and len(w) + 1 < SHORT])
+            self.learn([w for w in new if len(w) + 1 < SHORT])
         return (self._encode(words, n) for words in split)
 
     def _encode(self, words: list[str], n: int) -> tuple:
         if not words:
             return np.zeros(0, np.int32), 0, []
         known = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        first = np.frombuffer(self.first, np.int64)
-        start, size = first[known], first[known + 1] - first[known]
-        at = np.cumsum(size) - size
-        ids = np.frombuffer(self.ids, np.int32)[np.repeat(start - at, size) + np.arange(size.sum())]
+        ids, at, size = self._ids_of(known)
         score = int(np.frombuffer(self.score, np.int64)[known].sum())
         gaps = np.frombuffer(self.gap, np.int64)[known]
-        del first  # the arrays can't grow while numpy looks at them
         nearest = np.argsort(gaps, kind="stable")[: n - 1] if len(gaps) < 4 * n else _least(gaps, n - 1)
         ways: list[tuple[int, list]] = [(0, [])]
         for i in nearest.tolist():

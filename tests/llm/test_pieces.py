@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tallyspark.llm import pieces
 from tallyspark.llm.pieces import SCALE, PieceModel, Spelling, decode_pieces, encode_pieces
 
 
@@ -59,6 +60,26 @@ def test_words_solved_together_are_those_solved_alone(proto, sf0001):
         assert (together.score[a], together.gap[a]) == (alone.score[b], alone.gap[b])
 
 
+def test_full_memory_keeps_only_words_that_came_again(proto, monkeypatch):
+    """Rare words fill a worker's memory in any large corpus; frequent ones aren't solved again for them."""
+    monkeypatch.setattr(pieces, "REMEMBERED", 300)
+    model = PieceModel(proto)
+    texts = [" ".join(["often", *(f"x{i}y{k}" for k in range(100))]) for i in range(9)]
+    for text in [*texts, "later"]:
+        ids, score, others = model.encode(text, 4)
+        alone = PieceModel(proto).encode(text, 4)
+        assert (ids.tolist(), score, others) == (alone[0].tolist(), *alone[1:])
+        assert len(model) <= 300 + 101
+    assert "often" in model and "x0y0" not in model
+
+
+def test_ids_of_long_words_do_not_pile_up(proto, monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_IDS", 5000, raising=False)
+    model = PieceModel(proto)
+    sizes = [len(model.encode("☃" * 1000 + str(i), 1)[0]) for i in range(20)]
+    assert sum(sizes) > 10_000 and len(model.ids) <= 5000 + max(sizes)
+
+
 def test_columns_and_round_trip(spark, proto, sf0001):
     texts = [None, "", " ", "  two  spaces ", "line\n\nbreak\r\n", "\0\x07", "x" * 200_000, "a b " * 50_000]
     texts += [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").limit(60).collect()]
